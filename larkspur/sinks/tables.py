@@ -109,15 +109,10 @@ def save_managed_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("errorifexists").saveAsTable(name)
 
 
-def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet", schema_ddl: str | None = None,
-                   partition_by: Sequence[str] = ()) -> None:
-    """Registers a catalog table over an existing folder.
+def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
+    """Registers a catalog table over an existing folder; its schema is read from the files.
 
-    Partitioned Parquet folders need their partitions discovered after
-    registration, which ``REPAIR TABLE`` does.
+    For a folder written by a stream sink the table lists files through the
+    sink's commit log, so it sees committed files only, partitions included.
     """
-    cols = f"({schema_ddl})" if schema_ddl else ""
-    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {cols} USING {fmt}{parts} LOCATION '{path}'")
-    if partition_by:
-        spark.sql(f"REPAIR TABLE {name}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{path}'")
