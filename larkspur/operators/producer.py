@@ -36,22 +36,22 @@ def encode_json(record: Column) -> Column:
 
 
 def quote_messages(quotes: DataFrame, stock_name: str = "stock_name", price: str = "price", change: str = "change",
-                   percent: str = "percent", produced_at: str = "produced_at") -> DataFrame:
-    """Unkeyed messages (key, value, timestamp) from quote columns.
+                   percent: str = "percent", produced_at: str = "produced_at", key: Column | None = None) -> DataFrame:
+    """Messages (key, value, timestamp) from quote columns; unkeyed unless ``key`` is given.
 
     ``timestamp`` is the time the message is produced at.
     """
     record = quote_record(F.col(stock_name), F.col(price), F.col(change), F.col(percent), F.col(produced_at))
     return quotes.select(
-        F.lit(None).cast("binary").alias("key"),
+        (key if key is not None else F.lit(None)).cast("binary").alias("key"),
         encode_json(record).alias("value"),
         F.col(produced_at).cast("timestamp").alias("timestamp"),
     )
 
 
-def keyed_messages(messages: DataFrame, round_col: str = "round", position_col: str = "position") -> DataFrame:
-    """Adds the 'group <round> key <position>' key to messages."""
-    return messages.withColumn("key", message_key(round_col, position_col).cast("binary"))
+def round_key(round_col: str = "round", position_col: str = "position") -> Column:
+    """The producer key 'group <round> key <position>'."""
+    return message_key(round_col, position_col)
 
 
 def publish_kafka(messages: DataFrame, servers: str, topic: str, username: str | None = None,
