@@ -59,6 +59,18 @@ def _layers(spark: SparkSession, tables_dir: str, name: str) -> sp.ProfileLayout
     return layout
 
 
+def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed responses parsed into the bronze folder by a checkpointed stream; returns bronze.
+
+    Bodies that are JSON objects land (error objects too, without results);
+    the rest go to the quarantine folder.
+    """
+    pin_utc(spark)
+    layout = sp.ProfileLayout(fresh_dir(spark, "profile-bronze"))
+    run_to_end(sp.start_bronze(responses_stream(spark, table_path(tables_dir, RESPONSES)), layout))
+    return read_layer(spark, layout.bronze).select(*[f.name for f in p.BRONZE_SCHEMA.fields])
+
+
 def silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze then silver (flatten, clean, lookup join) as streams; returns stored silver."""
     pin_utc(spark)
