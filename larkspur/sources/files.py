@@ -73,3 +73,17 @@ def avro_scan(spark: SparkSession, path: str) -> DataFrame:
 def json_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads JSON documents under a fixed schema (fields absent are NULL)."""
     return spark.read.schema(schema).json(path)
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition of a batch scan that gives fewer partitions than cores.
+
+    A table stored as a few large row groups is read by a few tasks; before
+    CPU-heavy row work (JSON parsing, regular expressions, rule expansion)
+    its rows are spread over all cores.  Inputs that already have enough
+    splits are returned unchanged, so large tables pay no extra shuffle.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
