@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larkspur.operators.nested import flatten_documents
 from larkspur.sinks.tables import save_managed_table
-from larkspur.sources.files import table_path
+from larkspur.sources.files import spread, table_path
 
 DOCUMENTS = "nested_documents"
 
@@ -19,6 +19,6 @@ def flatten_to_table(spark: SparkSession, tables_dir: str, table: str | None = N
     Saving fails if the table exists; without a name a fresh one is used.
     """
     name = table or f"flat_documents_{uuid.uuid4().hex[:8]}"
-    docs = spark.read.parquet(table_path(tables_dir, DOCUMENTS))
+    docs = spread(spark.read.parquet(table_path(tables_dir, DOCUMENTS)))
     save_managed_table(flatten_documents(docs), name)
     return spark.table(name)

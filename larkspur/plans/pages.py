@@ -14,7 +14,7 @@ from larkspur.operators.pages import quote_fields
 from larkspur.operators.producer import publish_landing, quote_messages, round_key
 from larkspur.operators.quotes import decode_messages, quote_silver
 from larkspur.session import fresh_dir, pin_utc
-from larkspur.sources.files import table_path
+from larkspur.sources.files import spread, table_path
 from larkspur.sources.kafka import landed_messages
 
 PAGES = "quote_pages"
@@ -23,13 +23,13 @@ QUOTE_TOPIC = "quotes.equity"
 
 def page_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company name, price, change and percent of every stored page."""
-    pages = spark.read.parquet(table_path(tables_dir, PAGES))
+    pages = spread(spark.read.parquet(table_path(tables_dir, PAGES)))
     return quote_fields(pages)
 
 
 def _quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields of pages that give a quote (a non-empty name), with the fetch time."""
-    pages = spark.read.parquet(table_path(tables_dir, PAGES))
+    pages = spread(spark.read.parquet(table_path(tables_dir, PAGES)))
     fields = quote_fields(pages, keep=("page_id", "url", "fetched_at"))
     return fields.where(F.col("stock_name").isNotNull() & (F.col("stock_name") != ""))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from larkspur.operators import profiles as p
 from larkspur.session import fresh_dir, pin_utc
 from larkspur.sinks.tables import append_stream, run_to_end
-from larkspur.sources.files import file_stream, read_layer, table_path
+from larkspur.sources.files import file_stream, read_layer, spread, table_path
 from larkspur.streaming import profiles as sp
 
 RESPONSES = "profile_responses"
@@ -28,7 +28,7 @@ def responses_stream(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def responses_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(sp.RESPONSE_COLUMNS).parquet(table_path(tables_dir, RESPONSES))
+    return spread(spark.read.schema(sp.RESPONSE_COLUMNS).parquet(table_path(tables_dir, RESPONSES)))
 
 
 def lookup_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from larkspur.operators import quotes as q
 from larkspur.session import fresh_dir, pin_utc
 from larkspur.sinks.tables import complete_stream, run_to_end
-from larkspur.sources.files import read_layer, table_path
+from larkspur.sources.files import read_layer, spread, table_path
 from larkspur.sources.kafka import landed_messages, landed_messages_stream
 from larkspur.streaming import quotes as sq
 
@@ -30,7 +30,8 @@ def feed_stream(spark: SparkSession, tables_dir: str, topic: str = QUOTE_TOPIC)
 
 
 def feed_batch(spark: SparkSession, tables_dir: str, topic: str = QUOTE_TOPIC) -> DataFrame:
-    return landed_messages(spark, table_path(tables_dir, QUOTE_FEED), topic)
+    """The landed feed as a batch, spread over all cores before parsing."""
+    return spread(landed_messages(spark, table_path(tables_dir, QUOTE_FEED), topic))
 
 
 def silver_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     pin_utc(spark)
     layout = _layout(spark, "quote-silver")
     run_to_end(sq.start_bronze(feed_stream(spark, tables_dir), layout))
-    run_to_end(sq.start_silver(spark, layout))
+    run_to_end(sq.start_silver(spark, layout, partitions=spark.sparkContext.defaultParallelism))
     return read_layer(spark, layout.silver, q.SILVER_SCHEMA)
 
 
@@ -67,7 +68,7 @@ def stream_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic -> bronze -> silver -> gold, each stored and checkpointed; returns gold."""
     pin_utc(spark)
     layout = _layout(spark, "quote-layers")
-    sq.run_layers(spark, lambda: feed_stream(spark, tables_dir), layout)
+    sq.run_layers(spark, lambda: feed_stream(spark, tables_dir), layout, spark.sparkContext.defaultParallelism)
     return read_layer(spark, layout.gold, q.GOLD_SCHEMA)
 
 
