@@ -45,3 +45,13 @@ def object_flag(text: Column, parsed: Column) -> Column:
         .when(parsed.getField(CORRUPT).isNull(), parsed.isNotNull())
         .otherwise(is_json_object(text))
     )
+
+
+def rows_if(condition: Column, *columns: Column) -> Column:
+    """Generator giving one row of ``columns`` when ``condition`` holds, none otherwise.
+
+    Used instead of a filter on a parsed struct: the optimizer pushes filters
+    below projections and shuffles, which would parse the text twice (once in
+    the pushed filter, once in the projection); a generator keeps one parse.
+    """
+    return F.inline(F.when(condition, F.array(F.struct(*columns))))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larkspur.functions.json import object_flag, parse_with_corrupt
+from larkspur.functions.json import object_flag, parse_with_corrupt, rows_if
 from larkspur.functions.quotes import date_string, time_string
 from larkspur.functions.text import letters_only
 
@@ -99,18 +99,20 @@ def profile_bronze(responses: DataFrame) -> DataFrame:
     field of the wrong type (a text zip) is NULL and the rest is kept.
     ``curr_timestamp`` is the time the response was landed.
     """
-    return _parse(responses).where(F.col("_is_object")).select(
+    return _parse(responses).select(rows_if(
+        F.col("_is_object"),
         F.col("_r.results").alias("results"),
         F.col("_r.nationality").alias("nationality"),
         F.col("_r.seed").alias("seed"),
         F.col("_r.version").alias("version"),
         F.col("fetched_at").alias("curr_timestamp"),
-    )
+    ))
 
 
 def unparsed_responses(responses: DataFrame) -> DataFrame:
     """Landed responses whose body gives no bronze row, as landed."""
-    return _parse(responses).where(~F.col("_is_object")).select("request_url", "fetched_at", "http_status", "body")
+    return _parse(responses).select(
+        rows_if(~F.col("_is_object"), *[F.col(c).alias(c) for c in ("request_url", "fetched_at", "http_status", "body")]))
 
 
 def _elements(bronze: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larkspur.functions.json import object_flag, parse_with_corrupt
+from larkspur.functions.json import object_flag, parse_with_corrupt, rows_if
 from larkspur.functions.quotes import (
     company_name,
     date_string,
@@ -96,11 +96,11 @@ def quote_silver(bronze: DataFrame, ts_col: str = "confluent_timestamp") -> Data
     Text that is not one JSON object (cut off, holding ``None``) and messages
     without details give no row; a price written as text is NULL.
     """
-    parsed = _parsed(bronze, ts_col).where(F.col("_is_object"))
+    parsed = _parsed(bronze, ts_col)
     exploded = parsed.select(
         F.col("_q.stock_name").alias("_name"),
         F.col("_q.Indian_Market_Price").alias("Indian_Market_Price"),
-        F.explode(F.col("_q.market_details")).alias("_d"),
+        F.explode(F.when(F.col("_is_object"), F.col("_q.market_details"))).alias("_d"),
         F.col(ts_col),
     )
     return exploded.select(
@@ -121,7 +121,7 @@ def unparsed_messages(messages: DataFrame) -> DataFrame:
         F.col("partition"), F.col("offset"), F.col("value").cast("string").alias("value"), F.col("timestamp")
     )
     parsed = _parsed(bronze, "timestamp", keep=("partition", "offset"))
-    return parsed.where(~_yields_rows()).select("partition", "offset", "value", "timestamp")
+    return parsed.select(rows_if(~_yields_rows(), *[F.col(c).alias(c) for c in ("partition", "offset", "value", "timestamp")]))
 
 
 def window_max_price(
