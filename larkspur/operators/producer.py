@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from larkspur.functions.quotes import epoch_seconds, message_key
 from larkspur.sources.kafka import sink_options
@@ -80,3 +81,27 @@ def as_landed_rows(messages: DataFrame, topic: str, partition: int = 0) -> DataF
 def publish_landing(messages: DataFrame, path: str, topic: str) -> None:
     """Appends messages to a landing folder of Kafka-shaped Parquet rows."""
     as_landed_rows(messages, topic).write.mode("append").parquet(path)
+
+
+def rank_within(df: DataFrame, key: str, order: list[str], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Adds ``name``: the 0-based position of each row within its ``key`` by ``order``.
+
+    A window partitioned by ``key`` would sort a hot key's rows in one task.
+    Instead rows are range-partitioned on (key, order), so a hot key spans
+    several partitions; rows are numbered within each partition and key, and
+    each partition's start offset per key (a running sum of per-partition
+    counts, a table of partitions x keys) is added.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    placed = df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id())
+    local = placed.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(*order)) - 1
+    )
+    counts = placed.groupBy("_part", key).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(F.col("_part").alias("_o_part"), F.col(key).alias("_o_key"),
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    same = (F.col("_part") == F.col("_o_part")) & F.col(key).eqNullSafe(F.col("_o_key"))
+    ranked = local.join(offsets, same)
+    return ranked.withColumn(name, F.col("_offset") + F.col("_local")).drop(
+        "_part", "_local", "_offset", "_o_part", "_o_key")

@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 
 from larkspur.functions.quotes import ticker_symbol
 from larkspur.operators.pages import quote_fields
-from larkspur.operators.producer import publish_landing, quote_messages, round_key
+from larkspur.operators.producer import publish_landing, quote_messages, rank_within, round_key
 from larkspur.operators.quotes import decode_messages, quote_silver
 from larkspur.session import fresh_dir, pin_utc
 from larkspur.sources.files import spread, table_path
@@ -75,9 +75,7 @@ def producer_keyed(spark: SparkSession, tables_dir: str, servers: str | None = N
     )
     symbols = quotes.select("symbol").distinct()
     positions = symbols.select("symbol", (F.row_number().over(Window.orderBy("symbol")) - 1).alias("position"))
-    rounds = quotes.withColumn(
-        "round", F.row_number().over(Window.partitionBy("symbol").orderBy("fetched_at", "page_id")) - 1
-    )
+    rounds = rank_within(quotes, "symbol", ["fetched_at", "page_id"], name="round")
     numbered = rounds.join(F.broadcast(positions), "symbol")
     keyed = quote_messages(numbered.withColumnRenamed("fetched_at", "produced_at"), key=round_key())
     if servers:

@@ -126,3 +126,15 @@ def test_keyed_producer_rounds(spark, odd):
     keys = [r.key.decode() for r in keyed]
     assert all(k.startswith("group ") and " key " in k for k in keys)
     assert len(set(keys)) == len(keys)
+
+
+def test_rank_within_matches_window_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from larkspur.operators.producer import rank_within
+
+    rows = [("hot", i, i % 7) for i in range(3000)] + [(f"k{i % 13}", i, 0) for i in range(400)] + [(None, 5, 1)]
+    df = spark.createDataFrame(rows, "key string, t int, tie int")
+    got = {(r.key, r.t, r.tie): r.rank for r in rank_within(df, "key", ["t", "tie"], partitions=6).collect()}
+    expected = df.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("t", "tie")) - 1)
+    assert got == {(r.key, r.t, r.tie): r.rank for r in expected.collect()}
