@@ -55,6 +55,14 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.load(path)
 
 
+def read_evolved(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Reads a folder whose appends added columns: Parquet merges the file schemas on read.
+
+    Rows written before a column existed read it as NULL.
+    """
+    return spark.read.format(fmt).option("mergeSchema", "true").load(path)
+
+
 def stream_from_table(spark: SparkSession, name: str) -> DataFrame:
     """Stream of a catalog table: its rows, then each append."""
     return spark.readStream.table(name)
