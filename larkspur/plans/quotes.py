@@ -34,6 +34,11 @@ def feed_batch(spark: SparkSession, tables_dir: str, topic: str = QUOTE_TOPIC) -
     return spread(landed_messages(spark, table_path(tables_dir, QUOTE_FEED), topic))
 
 
+def _spread_stream(spark: SparkSession, stream: DataFrame) -> DataFrame:
+    """Each micro-batch of the landed feed over all cores before parsing."""
+    return stream.repartition(spark.sparkContext.defaultParallelism)
+
+
 def silver_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows of the whole feed, computed as a batch (equal to the stream's)."""
     return q.quote_silver(q.decode_messages(feed_batch(spark, tables_dir)))
@@ -81,7 +86,7 @@ def single_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One streaming query from topic to per-minute max, no stored layer, memory sink."""
     pin_utc(spark)
     name = f"quote_minute_max_{uuid.uuid4().hex[:8]}"
-    run_to_end(sq.single_job(feed_stream(spark, tables_dir), name))
+    run_to_end(sq.single_job(feed_stream(spark, tables_dir), name, partitions=spark.sparkContext.defaultParallelism))
     return spark.table(name).select(F.col("Symbol"), F.col("window"), F.col("max_price"))
 
 
@@ -90,7 +95,7 @@ def silver_global_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     pin_utc(spark)
     root = fresh_dir(spark, "quote-global-view")
     name = f"quote_silver_{uuid.uuid4().hex[:8]}"
-    silver = q.quote_silver(q.decode_messages(feed_stream(spark, tables_dir)))
+    silver = q.quote_silver(q.decode_messages(_spread_stream(spark, feed_stream(spark, tables_dir))))
     from_view = sq.publish_global_view(silver, name)
     run_to_end(complete_stream(q.window_max_price(from_view), f"{root}/gold", f"{root}/_checkpoints/gold"))
     return read_layer(spark, f"{root}/gold", q.GOLD_SCHEMA)
@@ -101,7 +106,7 @@ def watermarked_gold(spark: SparkSession, tables_dir: str, delay: str = "10 minu
     """Per-minute max with a watermark; returns the windows closed by the end of the input."""
     pin_utc(spark)
     root = fresh_dir(spark, "quote-watermarked")
-    silver = q.quote_silver(q.decode_messages(feed_stream(spark, tables_dir)))
+    silver = q.quote_silver(q.decode_messages(_spread_stream(spark, feed_stream(spark, tables_dir))))
     run_to_end(sq.start_watermarked_gold(silver, f"{root}/gold", f"{root}/_checkpoints/gold", delay, size))
     return read_layer(spark, f"{root}/gold", q.GOLD_SCHEMA)
 

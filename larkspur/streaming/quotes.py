@@ -99,8 +99,12 @@ def run_layers(spark: SparkSession, messages: Callable[[], DataFrame], layout: Q
 
 
 def single_job(messages: DataFrame, name: str, size: str = "1 minute", sink: str = "memory",
-               interval: str | None = None) -> StreamingQuery:
-    """The whole flow as one query with no stored layer; result to memory or console."""
+               interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+    """The whole flow as one query with no stored layer; result to memory or console.
+
+    ``partitions`` spreads each micro-batch before parsing (see ``silver_stream``).
+    """
+    messages = messages.repartition(partitions) if partitions else messages
     silver = quote_silver(decode_messages(messages, time_name="timestamp"), ts_col="timestamp")
     gold = window_max_price(silver, size, ts_col="timestamp")
     if sink == "memory":
