@@ -200,3 +200,20 @@ def view_name(prefix: str, symbol: str) -> str:
 def minute_max_report(messages: DataFrame, size: str = "1 minute") -> DataFrame:
     """Messages -> silver -> per-window max -> (symbol, time label, max_price)."""
     return time_report(window_max_price(quote_silver(decode_messages(messages)), size))
+
+
+def resent_messages(messages: DataFrame) -> DataFrame:
+    """Messages that repeat the key and value of an earlier message of the topic.
+
+    One row per repeat (tombstones excluded): partition, offset, broker time,
+    value text and ``copy``, the number of earlier messages with the same key
+    and value (1 for the first resend), in (time, partition, offset) order.
+    Copy groups are numbered with a range-partitioned rank, so a group that
+    holds a large share of the messages is still spread over many tasks.
+    """
+    from larkspur.operators.producer import rank_within
+
+    keyed = messages.where(F.col("value").isNotNull()).select("partition", "offset", "timestamp", "key", "value")
+    ranked = rank_within(keyed, ["key", "value"], ["timestamp", "partition", "offset"], name="copy")
+    return ranked.where(F.col("copy") >= 1).select(
+        "partition", "offset", F.col("value").cast("string").alias("value"), "timestamp", "copy")

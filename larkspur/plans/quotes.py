@@ -177,3 +177,9 @@ def unparsed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that give no silver row, so parsing losses can be inspected."""
     pin_utc(spark)
     return q.unparsed_messages(feed_batch(spark, tables_dir))
+
+
+def resent_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resent quote messages (same key and value as an earlier one), for data-quality checks."""
+    pin_utc(spark)
+    return q.resent_messages(landed_messages(spark, table_path(tables_dir, QUOTE_FEED), QUOTE_TOPIC))

@@ -176,3 +176,16 @@ def test_watermark_drops_nothing_in_time(spark, small):
     full = pq.gold_batch(spark, small)
     # Every emitted window is a final window of the full aggregate, or lost late rows lowered it.
     assert 0 < closed.count() <= full.count()
+
+
+def test_resent_messages_match_brute_force(spark, odd):
+    feed = spark.read.parquet(table_path(odd, "quote_feed"))
+    seen, expected = {}, set()
+    rows = feed.where(F.col("value").isNotNull()).select("key", "value", "timestamp", "partition", "offset").collect()
+    for r in sorted(rows, key=lambda r: (r.timestamp, r.partition, r.offset)):
+        k = (r.key, r.value)
+        if k in seen:
+            expected.add((r.partition, r.offset, seen[k]))
+        seen[k] = seen.get(k, 0) + 1
+    got = {(r.partition, r.offset, r.copy) for r in q.resent_messages(feed).collect()}
+    assert got == expected and got
