@@ -91,7 +91,11 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     its rows are spread over all cores.  Inputs that already have enough
     splits are returned unchanged, so large tables pay no extra shuffle.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+    if df.isStreaming:
         return df
-    return df.repartition(target)
+    try:
+        target = partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (remote clients) keep the scan as planned
+        return df
+    return df if current >= target else df.repartition(target)
