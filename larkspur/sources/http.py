@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larkspur.sources.files import spread
+
 # Code of this module runs in Python workers; ship it with the task so that
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
@@ -71,11 +73,12 @@ def http_json_fetch(urls: DataFrame, url_col: str = "url", partitions: int | Non
                     retries: int = 2) -> DataFrame:
     """Fetches every URL of ``urls``, spread over ``partitions`` tasks; one response row each.
 
-    Repeated URLs are fetched repeatedly (each row is one request).
+    Without ``partitions`` a URL table read by fewer tasks than cores is
+    spread over all cores.  Repeated URLs are fetched repeatedly (each row is
+    one request).
     """
     src = urls.select(F.col(url_col).cast("string").alias("url"))
-    if partitions:
-        src = src.repartition(partitions)
+    src = src.repartition(partitions) if partitions else spread(src)
     return src.mapInPandas(_fetch_batches(timeout, retries), RESPONSE_SCHEMA)
 
 
