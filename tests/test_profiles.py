@@ -145,3 +145,21 @@ def test_unparsed_job_writes_quarantine(spark, odd):
     expected = sum(1 for r in spark.read.parquet(table_path(odd, "profile_responses")).collect()
                    if parse_object(r.body) is None)
     assert pp.unparsed_responses(spark, odd).count() == expected
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lookup_join_is_broadcast_only_when_checked(spark, small):
+    lookup = pp.lookup_table(spark, small)
+    flat = p.flatten_profiles(pp.bronze_batch(spark, small))
+    assert p.lookup_fits_broadcast(lookup)
+    assert "BroadcastHashJoin" in _plan(p.join_lookup(flat, lookup, True))
+    assert not p.lookup_fits_broadcast(lookup, max_rows=10)
+
+
+def test_one_day_read_prunes_partitions(spark, small):
+    day = pp.gold_by_date(spark, small, "2026-03-03")
+    plan = _plan(day)
+    assert "PartitionFilters: [isnotnull(Date" in plan and "2026-03-03" in plan
