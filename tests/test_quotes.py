@@ -189,3 +189,32 @@ def test_resent_messages_match_brute_force(spark, odd):
         seen[k] = seen.get(k, 0) + 1
     got = {(r.partition, r.offset, r.copy) for r in q.resent_messages(feed).collect()}
     assert got == expected and got
+
+
+def test_watermark_drops_late_rows_and_emits_closed_windows(spark):
+    import tempfile
+
+    from larkspur.sinks.tables import run_to_end
+    from larkspur.sources.files import file_stream
+    from larkspur.streaming.quotes import start_watermarked_gold
+
+    root = tempfile.mkdtemp(prefix="wm-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    msg = '{{"stock_name": "Acme Ltd (ACM.X)", "Indian_Market_Price": {p}, "market_details": [{{"marketchange": 0}}]}}'
+
+    def land(rows):
+        data = [(msg.format(p=p), dt.datetime.fromisoformat(f"2024-01-02 {t}")) for t, p in rows]
+        spark.createDataFrame(data, "value string, confluent_timestamp timestamp").coalesce(1).write.mode(
+            "append").parquet(root + "/bronze")
+
+    def run():
+        bronze = file_stream(spark, root + "/bronze", q.BRONZE_SCHEMA, max_files_per_trigger=1)
+        run_to_end(start_watermarked_gold(q.quote_silver(bronze), root + "/gold", root + "/_cp", delay="10 minutes"))
+        return {(r.window.start.strftime("%H:%M"), r.max_price) for r in spark.read.parquet(root + "/gold").collect()}
+
+    land([("10:00:10", 5.0), ("10:20:00", 7.0)])
+    # The watermark reaches 10:10, which closes the 10:00 window only.
+    assert run() == {("10:00", 5.0)}
+    # 10:00:30 is behind the watermark and is dropped; 10:41 moves the watermark past the 10:20 window.
+    land([("10:00:30", 99.0), ("10:40:00", 1.0)])
+    land([("10:41:00", 2.0)])
+    assert run() == {("10:00", 5.0), ("10:20", 7.0)}
