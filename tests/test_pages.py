@@ -6,7 +6,6 @@ from html.parser import HTMLParser
 from pyspark.sql import functions as F
 
 from larkspur.operators.pages import quote_fields
-from larkspur.operators.quotes import decode_messages, quote_silver
 from larkspur.plans import pages as pg
 from larkspur.sources.files import table_path
 
