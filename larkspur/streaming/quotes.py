@@ -75,13 +75,15 @@ def start_silver(spark: SparkSession, layout: QuoteLayout, table: str | None = N
 
 
 def start_gold(spark: SparkSession, layout: QuoteLayout, size: str = "1 minute",
-               available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+               available_now: bool = True, interval: str | None = None,
+               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running max per symbol and window over stored silver, rewritten in full each trigger.
 
     There is no watermark: a late message updates its window whenever it
     arrives, so state keeps every window (see ``start_watermarked_gold``).
     """
-    silver = file_stream(spark, layout.silver, SILVER_SCHEMA, fmt=layout.fmt)
+    silver = file_stream(spark, layout.silver, SILVER_SCHEMA, fmt=layout.fmt,
+                         max_files_per_trigger=max_files_per_trigger)
     return complete_stream(window_max_price(silver, size), layout.gold, layout.checkpoint("gold"), fmt=layout.fmt,
                            available_now=available_now, interval=interval)
 

@@ -218,3 +218,22 @@ def test_watermark_drops_late_rows_and_emits_closed_windows(spark):
     land([("10:00:30", 99.0), ("10:40:00", 1.0)])
     land([("10:41:00", 2.0)])
     assert run() == {("10:00", 5.0), ("10:20", 7.0)}
+
+
+def test_gold_state_over_many_micro_batches_equals_batch(spark, odd):
+    import os
+    import tempfile
+
+    from larkspur.sinks.tables import run_to_end
+    from larkspur.streaming.quotes import QuoteLayout, start_gold
+
+    layout = QuoteLayout(tempfile.mkdtemp(prefix="gold-", dir=spark.sparkContext.getCheckpointDir().replace("file:", "")))
+    silver = pq.silver_batch(spark, odd)
+    # Six silver files in random order: late rows for already-emitted windows arrive in later micro-batches.
+    silver.repartition(6).write.parquet(layout.silver)
+    run_to_end(start_gold(spark, layout, max_files_per_trigger=1))
+    commits = [f for f in os.listdir(layout.checkpoint("gold") + "/commits") if f.isdigit()]
+    gold = spark.read.schema(q.GOLD_SCHEMA).parquet(layout.gold)
+    batch = q.window_max_price(silver)
+    assert len(commits) >= 6
+    assert gold.exceptAll(batch).count() == 0 and batch.exceptAll(gold).count() == 0
