@@ -39,3 +39,18 @@ def test_avro_by_class_name(spark):
     spark.createDataFrame([("redfox", "basic")], "username string, account_tier string").write.format(
         AVRO_FORMAT).save(path)
     assert [tuple(r) for r in avro_scan(spark, path).collect()] == [("redfox", "basic")]
+
+
+def test_console_sink_runs_until_stopped(spark):
+    from larkspur.sinks.tables import console_stream
+
+    root = _folder(spark)
+    rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "id int, v string")
+    rows.write.parquet(root + "/in")
+    query = console_stream(file_stream(spark, root + "/in", rows.schema).groupBy("v").count(), interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive and query.lastProgress is not None
+    finally:
+        query.stop()
+    assert not query.isActive
