@@ -166,18 +166,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     known = sets.where("n > 0 AND doc_id IS NOT NULL")
     classes = known.groupBy("n", "h1", "h2").agg(F.min("doc_id").alias("first"))
     members = store(known.join(classes, ["n", "h1", "h2"]).select("doc_id", "first", "n").distinct(), "shingle-classes")
-    copies = members.where("doc_id <> first").select("doc_id").distinct()
+    # Copies grow with the corpus, so they are never broadcast.
+    copies = members.where("doc_id <> first").select("doc_id").distinct().hint("merge")
 
     fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
     originals = docs.select("doc_id", "text").where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
     dealt = _fragment_rows(originals, fragments).repartition(fragments, "fragment").sortWithinPartitions("fragment")
     shared = store(dealt.mapInArrow(_shared, "doc_id long, shingles array<long>, spread array<int>"), "shared-shingles")
 
-    totals = shared.groupBy("doc_id").agg(F.sum(F.size("shingles")).alias("shared"))
-    able = totals.join(members.where("doc_id = first").select("doc_id", "n"), "doc_id").where(100 * F.col("shared") >= PERCENT * F.col("n"))
-    whole = shared.join(able, "doc_id").groupBy("doc_id", "n", "shared").agg(
+    whole = shared.groupBy("doc_id").agg(
         F.flatten(F.collect_list("shingles")).alias("shingles"), F.flatten(F.collect_list("spread")).alias("spread"))
-    whole = store(whole, "possible-duplicates")
+    whole = whole.join(members.where("doc_id = first").select("doc_id", "n"), "doc_id").withColumn("shared", F.size("shingles"))
+    whole = store(whole.where(100 * F.col("shared") >= PERCENT * F.col("n")), "possible-duplicates")
     # In the order from rare to common, shingles of one document alone come first and take up their share of the prefix.
     prefix = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1 - (F.col("n") - F.col("shared"))
     rarest = F.slice(F.array_sort(F.arrays_zip("spread", "shingles")), F.lit(1), prefix.cast("int"))
