@@ -144,7 +144,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
     filed = _filed(docs, fragments).repartition(fragments, "fragment").sortWithinPartitions("fragment")
     listed = filed.mapInArrow(_repeated, "doc_id long, text_key long, hashes array<long>, starts array<int>, counts array<int>")
-    by_doc = listed.groupBy("doc_id", "text_key").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("hashes", "starts", "counts")])
+    by_doc = listed.groupBy("doc_id", "text_key").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("hashes", "starts", "counts")]).hint("merge")  # grows with the corpus
     found = docs.join(by_doc, ["doc_id", "text_key"]).mapInArrow(_cut_out, _STRETCH)
     hashed = found.withColumn("h1", F.xxhash64("bytes")).withColumn("h2", F.xxhash64(F.lit(1), "bytes"))
     found = store(hashed.withColumn("place", F.col("doc_id").cast("decimal(20,0)") * _ORDER + F.col("start")), "stretches")
@@ -166,7 +166,7 @@ def remove_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
     results = ["kept", "n_bytes", "n_removed", "n_spans"]
     keyed = docs.drop(*results).withColumn("text", F.coalesce("text", F.lit(""))).withColumn("text_key", F.xxhash64("text"))
     searched = keyed.where("doc_id IS NOT NULL").select("doc_id", "text_key", "text")
-    ranges = repeated_ranges(searched).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("_ranges"))
+    ranges = repeated_ranges(searched).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("_ranges")).hint("merge")
     kept = [c for c in keep if c not in results]
     sent = keyed.join(ranges, ["doc_id", "text_key"], "left").select(*kept, F.col("text").alias("_text"), "_ranges")
     schema = ", ".join([f"`{c}` {sent.schema[c].dataType.simpleString()}" for c in kept]
