@@ -5,9 +5,9 @@ with a smaller id, or earlier in the same one.  Strings are found in shards that
 each be searched alone.  Every string is filed under the least hash of the short grams in
 it, so equal strings are filed alike; neighbouring strings filed under one hash form a
 stretch of text.  Hashes that occur once in the corpus drop out, and with them most of the
-text.  Equal stretches are counted off against their first occurrence without being
-brought together; only distinct stretches that may share strings are searched, shard by
-shard, with a suffix array.
+text.  A stretch equal to an earlier one goes as a whole; this takes only a hash of its
+bytes.  The bytes themselves are fetched for distinct stretches that may share strings,
+and these are searched, shard by shard, with a suffix array.
 """
 
 from __future__ import annotations
@@ -26,16 +26,21 @@ from larkspur.session import fresh_dir
 LENGTH = 100
 GRAM = 16
 SHARD_ROWS = 30_000
-_ORDER = 1 << 33
-_STRETCH = "hash long, doc_id long, text_key long, start int, size int, bytes binary"
+_BASE = np.uint64(0x9FB21C651E98DF25)
+_BACK = np.uint64(pow(0x9FB21C651E98DF25, -1, 1 << 64))
+_LISTED = "doc_id long, text_key long, copied boolean, hashes array<long>, starts array<int>, ends array<int>"
+_STRETCH = "hash long, doc_id long, text_key long, start int, bytes binary"
 
 
-def stretches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring strings whose first gram with the least hash is the same: hash, text, first start, number."""
+def stretches(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring strings whose first gram with the least hash is the same.
+
+    Gives each one's hash, text, first byte, last byte and one, and a hash of its bytes.
+    """
     data, at = text_bytes(texts)
     count = len(data) - LENGTH + 1
     if count <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3)), np.zeros(0, np.uint64)
     data = np.ascontiguousarray(data)
     word = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
     least = gram = mixed(mixed(word[:-8]) + word[8:])
@@ -51,15 +56,21 @@ def stretches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     new[1:] = (least[1:] != least[:-1]) | (gram[: count - 1] == least[:-1]) | ~inside[:-1]
     first = np.flatnonzero(new & inside)
     ends = np.flatnonzero(inside & np.append(new[1:] | ~inside[1:], True)) + 1
-    return least[first], owner[first], first - at[owner[first]], ends - first
+    ends += LENGTH - 1
+    powers = np.cumprod(np.full(len(data), _BASE, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * powers)])
+    del powers
+    content = mixed((sums[ends] - sums[first]) * np.cumprod(np.full(len(data), _BACK, np.uint64))[first])
+    begin = at[owner[first]]
+    return least[first], owner[first], first - begin, ends - begin, content
 
 
 def _filed(docs: DataFrame, fragments: int) -> DataFrame:
-    """All stretches, packed by fragment of the hash range: documents, stretches in each, hashes, starts and sizes."""
+    """All stretches, packed by fragment of the hash range: documents, stretches in each, and what describes these."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            hashes, owner, start, count = stretches(flat_strings(piece["text"]))
+            hashes, owner, start, end, content = stretches(flat_strings(piece["text"]))
             fragment = ((hashes >> np.uint64(32)) % np.uint64(fragments)).astype(np.int64)
             order = np.argsort(fragment, kind="stable")
             cuts = np.searchsorted(fragment[order], np.arange(fragments + 1))
@@ -70,35 +81,47 @@ def _filed(docs: DataFrame, fragments: int) -> DataFrame:
                 first = np.flatnonzero(np.diff(owner[at], prepend=-1))
                 of = owner[at[first]]
                 packed = [ids[of], keys[of], np.diff(first, append=len(at)).astype("<u4"), hashes[at].astype("<u4"),
-                          start[at].astype("<u4"), count[at].astype("<u4")]
+                          start[at].astype("<u4"), end[at].astype("<u4"), content[at]]
                 rows.append([f, *(p.tobytes() for p in packed)])
             if rows:
-                kinds = [pa.int32()] + [pa.binary()] * 6
+                kinds = [pa.int32()] + [pa.binary()] * 7
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*rows), kinds)], names=names)
 
-    names = ["fragment", "ids", "keys", "each", "hashes", "starts", "counts"]
+    names = ["fragment", "ids", "keys", "each", "hashes", "starts", "ends", "contents"]
     return docs.mapInArrow(run, "fragment int, " + ", ".join(f"{n} binary" for n in names[1:]))
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretches whose hash occurs more than once, listed by document."""
+    """By document, the stretches that copy an earlier one, and those to be searched.
+
+    To be searched is the first of each kind of equal stretches, if its hash has several kinds.
+    """
     for group in key_groups(batches, ["fragment"]):
         joined = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
         hashes, each = joined("hashes", "<u4"), joined("each", "<u4")
         order = np.argsort(hashes, kind="stable")
-        first = np.flatnonzero(np.diff(hashes[order].astype(np.int64), prepend=-1))
-        often = np.diff(first, append=len(hashes))
-        repeated = np.zeros(len(hashes), bool)
-        repeated[order] = np.repeat(often > 1, often)
-        row = np.repeat(np.arange(len(each)), each)[repeated]
-        start = np.flatnonzero(np.diff(row, prepend=-1))
-        offsets = pa.array(np.append(start, len(row)).astype(np.int32))
-        lists = [hashes.astype(np.int64)[repeated] + (int(group["fragment"][0].as_py()) << 32),
-                 joined("starts", "<u4")[repeated].astype(np.int32), joined("counts", "<u4")[repeated].astype(np.int32)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(joined("ids", np.int64)[row[start]]), pa.array(joined("keys", np.int64)[row[start]]),
-             *(pa.ListArray.from_arrays(offsets, pa.array(x)) for x in lists)],
-            names=["doc_id", "text_key", "hashes", "starts", "counts"])
+        often = np.diff(np.flatnonzero(np.diff(hashes[order].astype(np.int64), prepend=-1)), append=len(hashes))
+        at = order[np.repeat(often > 1, often)]
+        if not len(at):
+            continue
+        row = np.repeat(np.arange(len(each)), each)
+        ids, keys, starts, ends, contents = (joined(n, k) for n, k in (
+            ("ids", np.int64), ("keys", np.int64), ("starts", "<u4"), ("ends", "<u4"), ("contents", np.uint64)))
+        at = at[np.lexsort((starts[at], ids[row[at]], contents[at], hashes[at]))]
+        new_hash = np.diff(hashes[at].astype(np.int64), prepend=-1) != 0
+        first = new_hash | np.append(True, contents[at][1:] != contents[at][:-1])
+        kinds = np.add.reduceat(first.astype(np.int64), np.flatnonzero(new_hash))[np.cumsum(new_hash) - 1]
+        for copied, chosen in ((True, at[~first]), (False, at[first & (kinds > 1)])):
+            chosen = np.sort(chosen)  # back to the order of documents
+            start = np.flatnonzero(np.diff(row[chosen], prepend=-1))
+            offsets = pa.array(np.append(start, len(chosen)).astype(np.int32))
+            whole = hashes[chosen].astype(np.int64) + (int(group["fragment"][0].as_py()) << 32)
+            lists = whole, starts[chosen].astype(np.int32), ends[chosen].astype(np.int32)
+            of = row[chosen[start]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[of]), pa.array(keys[of]), pa.array(np.full(len(of), copied)),
+                 *(pa.ListArray.from_arrays(offsets, pa.array(x)) for x in lists)],
+                names=["doc_id", "text_key", "copied", "hashes", "starts", "ends"])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,26 +129,17 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
             text = memoryview(batch["text"][i].as_buffer())
-            hashes, starts, counts = (batch[c][i].values.to_numpy() for c in ("hashes", "starts", "counts"))
-            sizes = counts + LENGTH - 1
+            hashes, starts, ends = (batch[c][i].values for c in ("hashes", "starts", "ends"))
             n = len(hashes)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes), pa.array(np.full(n, batch["doc_id"][i].as_py())), pa.array(np.full(n, batch["text_key"][i].as_py())),
-                 pa.array(starts), pa.array(sizes.astype(np.int32)),
-                 pa.array([bytes(text[a : a + s]) for a, s in zip(starts.tolist(), sizes.tolist())], pa.binary())],
-                names=["hash", "doc_id", "text_key", "start", "size", "bytes"])
+                [hashes, pa.array(np.full(n, batch["doc_id"][i].as_py())), pa.array(np.full(n, batch["text_key"][i].as_py())),
+                 starts, pa.array([bytes(text[a:b]) for a, b in zip(starts.to_pylist(), ends.to_pylist())], pa.binary())],
+                names=["hash", "doc_id", "text_key", "start", "bytes"])
 
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In each shard of distinct stretches, the strings that start earlier elsewhere, as ranges of bytes."""
     for group in key_groups(batches, ["hash"], SHARD_ROWS):
-        # Equal strings lie in stretches with one hash; a hash with a single distinct stretch has no more to show.
-        hashes = group["hash"].to_numpy()
-        new = np.diff(hashes, prepend=hashes[0] - 1) != 0
-        several = np.diff(np.append(np.flatnonzero(new), len(hashes)))[np.cumsum(new) - 1] > 1
-        group = group.filter(pa.array(several))
-        if not len(group):
-            continue
         ids, keys, starts = (group[c].to_numpy() for c in ("doc_id", "text_key", "start"))
         row, place = later_strings(group["bytes"].combine_chunks(), ids, starts.astype(np.int64), LENGTH)
         if len(row):
@@ -138,22 +152,19 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """Ranges of bytes to remove: doc_id, text_key, start, end; they may overlap."""
+    """Ranges of bytes to remove: doc_id, text_key, and lists of starts and ends; they may overlap."""
     spark = docs.sparkSession
-    store = lambda frame, name: (frame.write.option("compression", "zstd").parquet(folder := fresh_dir(spark, name)), spark.read.schema(frame.schema).parquet(folder))[1]
     fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
     filed = _filed(docs, fragments).repartition(fragments, "fragment").sortWithinPartitions("fragment")
-    listed = filed.mapInArrow(_repeated, "doc_id long, text_key long, hashes array<long>, starts array<int>, counts array<int>")
-    by_doc = listed.groupBy("doc_id", "text_key").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("hashes", "starts", "counts")]).hint("merge")  # grows with the corpus
-    found = docs.join(by_doc, ["doc_id", "text_key"]).mapInArrow(_cut_out, _STRETCH)
-    hashed = found.withColumn("h1", F.xxhash64("bytes")).withColumn("h2", F.xxhash64(F.lit(1), "bytes"))
-    found = store(hashed.withColumn("place", F.col("doc_id").cast("decimal(20,0)") * _ORDER + F.col("start")), "stretches")
-    firsts = store(found.groupBy("h1", "h2").agg(F.min("place").alias("first")), "first-stretches")
-    known = found.drop("bytes").join(firsts, ["h1", "h2"])
-    copies = known.where("place > first").select("doc_id", "text_key", "start", (F.col("start") + F.col("size")).cast("int").alias("end"))
-    distinct = found.join(firsts, ["h1", "h2"]).where("place = first").select("hash", "doc_id", "text_key", "start", "bytes")
-    fresh = distinct.repartition("hash").sortWithinPartitions("hash").mapInArrow(_later, "doc_id long, text_key long, start int, end int")
-    return copies.union(fresh)
+    folder = fresh_dir(spark, "stretches")
+    filed.mapInArrow(_repeated, _LISTED).write.option("compression", "zstd").parquet(folder)
+    listed = spark.read.schema(_LISTED).parquet(folder)
+    wanted = listed.where("NOT copied").groupBy("doc_id", "text_key").agg(
+        *[F.flatten(F.collect_list(c)).alias(c) for c in ("hashes", "starts", "ends")]).hint("merge")  # grows with the corpus
+    found = docs.join(wanted, ["doc_id", "text_key"]).mapInArrow(_cut_out, _STRETCH)
+    later = found.repartition("hash").sortWithinPartitions("hash").mapInArrow(_later, "doc_id long, text_key long, start int, end int")
+    later = later.select("doc_id", "text_key", F.array("start").alias("starts"), F.array("end").alias("ends"))
+    return listed.where("copied").select("doc_id", "text_key", "starts", "ends").union(later)
 
 
 def remove_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -166,15 +177,16 @@ def remove_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
     results = ["kept", "n_bytes", "n_removed", "n_spans"]
     keyed = docs.drop(*results).withColumn("text", F.coalesce("text", F.lit(""))).withColumn("text_key", F.xxhash64("text"))
     searched = keyed.where("doc_id IS NOT NULL").select("doc_id", "text_key", "text")
-    ranges = repeated_ranges(searched).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("_ranges")).hint("merge")
+    ranges = repeated_ranges(searched).groupBy("doc_id", "text_key").agg(
+        *[F.flatten(F.collect_list(c)).alias(f"_{c}") for c in ("starts", "ends")]).hint("merge")
     kept = [c for c in keep if c not in results]
-    sent = keyed.join(ranges, ["doc_id", "text_key"], "left").select(*kept, F.col("text").alias("_text"), "_ranges")
+    sent = keyed.join(ranges, ["doc_id", "text_key"], "left").select(*kept, F.col("text").alias("_text"), "_starts", "_ends")
     schema = ", ".join([f"`{c}` {sent.schema[c].dataType.simpleString()}" for c in kept]
                        + ["kept binary", "n_bytes long", "n_removed long", "n_spans long"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "_text"):
-            rows = [_without(t.as_buffer(), r) for t, r in zip(piece["_text"], piece["_ranges"])]
+            rows = [_without(*row) for row in zip(piece["_text"], piece["_starts"], piece["_ends"])]
             kinds = pa.binary(), pa.int64(), pa.int64(), pa.int64()
             yield pa.RecordBatch.from_arrays(
                 [piece[c] for c in kept] + [pa.array(list(c), k) for c, k in zip(zip(*rows), kinds)], names=kept + results)
@@ -182,15 +194,14 @@ def remove_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
     return sent.mapInArrow(run, schema)
 
 
-def _without(text: pa.Buffer, ranges: pa.Scalar) -> tuple[bytes, int, int, int]:
+def _without(text: pa.Scalar, starts: pa.Scalar, ends: pa.Scalar) -> tuple[bytes, int, int, int]:
     """The bytes outside all ranges, the size before, the bytes removed and the runs they form."""
-    data = np.frombuffer(text, np.uint8)
-    if not ranges.is_valid:
+    data = np.frombuffer(text.as_buffer(), np.uint8)
+    if not starts.is_valid:
         return data.tobytes(), len(data), 0, 0
     change = np.zeros(len(data) + 1, np.int64)
-    fields = ranges.values
-    np.add.at(change, fields.field("start").to_numpy(), 1)
-    np.add.at(change, fields.field("end").to_numpy(), -1)
+    np.add.at(change, starts.values.to_numpy(), 1)
+    np.add.at(change, ends.values.to_numpy(), -1)
     gone = np.cumsum(change[:-1]) > 0
     spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
     return data[~gone].tobytes(), len(data), int(gone.sum()), spans
