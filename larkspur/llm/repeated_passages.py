@@ -111,7 +111,10 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new_hash = np.diff(hashes[at].astype(np.int64), prepend=-1) != 0
         first = new_hash | np.append(True, contents[at][1:] != contents[at][:-1])
         kinds = np.add.reduceat(first.astype(np.int64), np.flatnonzero(new_hash))[np.cumsum(new_hash) - 1]
-        for copied, chosen in ((True, at[~first]), (False, at[first & (kinds > 1)])):
+        # Repeated rows have their stretches in the same places; those are no copies of each other.
+        leader = at[np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))]
+        same_place = (ids[row[at]] == ids[row[leader]]) & (starts[at] == starts[leader])
+        for copied, chosen in ((True, at[~same_place]), (False, at[same_place & (kinds > 1)])):
             chosen = np.sort(chosen)  # back to the order of documents
             start = np.flatnonzero(np.diff(row[chosen], prepend=-1))
             offsets = pa.array(np.append(start, len(chosen)).astype(np.int32))
