@@ -151,19 +151,6 @@ def flatten_profiles(bronze: DataFrame, clock: Column | None = None) -> DataFram
     return u.select(*[cols[c].alias(c) for c in SILVER_BASE_COLUMNS])
 
 
-# Column order of the variant that names every leaf field explicitly.
-NAMED_LEAF_ORDER = [
-    "nationality", "gender", "first", "last", "title", "city", "state", "street", "zip", "email", "large", "medium",
-    "thumbnail", "password", "dob", "phone", "cell", "registered", "salt", "sha256", "nameoftheuser", "sha1", "md5",
-    "seed", "version", "curr_timestamp", "Date", "Time", "Silver_timestamp",
-]
-
-
-def flatten_profiles_named(bronze: DataFrame, clock: Column | None = None) -> DataFrame:
-    """``flatten_profiles`` with the leaf fields in the named-leaf order."""
-    return flatten_profiles(bronze, clock).select(*NAMED_LEAF_ORDER)
-
-
 def raw_usernames(bronze: DataFrame) -> DataFrame:
     """One row per element: raw and cleaned user name, seed and landing time."""
     return _elements(bronze).select(
@@ -176,27 +163,19 @@ def _matchable() -> Column:
     return F.col("nameoftheuser").isNotNull() & (F.col("nameoftheuser") != F.lit(""))
 
 
-def join_lookup(flat: DataFrame, lookup: DataFrame, broadcast: bool = True) -> DataFrame:
+def join_lookup(flat: DataFrame, lookup: DataFrame) -> DataFrame:
     """Inner equi-join of cleaned names with the lookup's ``username``.
 
     Exact and case-sensitive; unmatched, NULL and empty names drop, and a
-    handle listed twice gives two rows.  The lookup's columns follow.  Pass
-    ``broadcast`` from ``lookup_fits_broadcast`` so that only a lookup of
-    checked size is sent to every task; otherwise the join shuffles.
+    handle listed twice gives two rows.  The lookup's columns follow.
+    Spark broadcasts the lookup only if its size statistics allow it.
     """
     side = lookup.select(*[F.col(f.name) for f in LOOKUP_SCHEMA.fields]).where(F.col("username").isNotNull())
-    if broadcast:
-        side = F.broadcast(side)
     left = flat.where(_matchable())
     return left.join(side, left["nameoftheuser"] == side["username"], "inner")
 
 
-def lookup_fits_broadcast(lookup: DataFrame, max_rows: int = 2_000_000) -> bool:
-    """True when the static lookup is small enough to copy to every task."""
-    return lookup.limit(max_rows + 1).count() <= max_rows
-
-
-def join_drops(bronze: DataFrame, lookup: DataFrame, broadcast: bool = True) -> DataFrame:
+def join_drops(bronze: DataFrame, lookup: DataFrame) -> DataFrame:
     """Elements that the lookup join drops: NULL, empty or unlisted cleaned names."""
     names = raw_usernames(bronze)
     listed = (
@@ -204,8 +183,6 @@ def join_drops(bronze: DataFrame, lookup: DataFrame, broadcast: bool = True) ->
         .where(F.col("_listed").isNotNull() & (F.col("_listed") != F.lit("")))
         .distinct()
     )
-    if broadcast:
-        listed = F.broadcast(listed)
     unmatched = names.join(listed, names["nameoftheuser"] == listed["_listed"], "left_anti")
     return unmatched.select("curr_timestamp", "seed", "username", "nameoftheuser")
 

@@ -42,7 +42,7 @@ def bronze_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_profile_layers(spark: SparkSession, landing: str, lookup: DataFrame, layout: sp.ProfileLayout) -> None:
     """Runs every profile stream over a landing folder; call again to resume."""
     pin_utc(spark)
-    sp.run_layers(spark, responses_stream(spark, landing), lookup, layout, p.lookup_fits_broadcast(lookup))
+    sp.run_layers(spark, responses_stream(spark, landing), lookup, layout)
 
 
 def gold_union(spark: SparkSession, layout: sp.ProfileLayout) -> DataFrame:
@@ -77,12 +77,12 @@ def silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = sp.ProfileLayout(fresh_dir(spark, "profile-silver"))
     lookup = lookup_table(spark, tables_dir)
     run_to_end(sp.start_bronze(responses_stream(spark, table_path(tables_dir, RESPONSES)), layout))
-    run_to_end(sp.start_silver(spark, layout, lookup, p.lookup_fits_broadcast(lookup)))
+    run_to_end(sp.start_silver(spark, layout, lookup))
     return read_layer(spark, layout.silver, p.SILVER_SCHEMA)
 
 
 def silver_evolve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Named-leaf silver appended into a registered silver table with fewer columns.
+    """Silver appended into a registered silver table with fewer columns.
 
     The table is registered over its folder before the first append, with
     only some columns; the columns the stream adds are added to the table
@@ -95,7 +95,7 @@ def silver_evolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark.sql(f"CREATE TABLE {table} (nationality STRING, nameoftheuser STRING) USING {layout.fmt} "
               f"LOCATION '{layout.silver}'")
     run_to_end(sp.start_bronze(responses_stream(spark, table_path(tables_dir, RESPONSES)), layout))
-    stream = sp.silver_stream(spark, layout, lookup, p.lookup_fits_broadcast(lookup), named_leaves=True)
+    stream = sp.silver_stream(spark, layout, lookup)
     widen_table(spark, table, stream)
     run_to_end(append_stream(stream, layout.silver, layout.checkpoint("silver"), fmt=layout.fmt, table=table))
     return spark.table(table)
@@ -123,21 +123,25 @@ def layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def gold_catalog(spark: SparkSession, tables_dir: str, rows: int = 10) -> DataFrame:
-    """Catalog tables over both gold folders and a preview of up to ``rows`` rows of each."""
-    layout = _layers(spark, tables_dir, "profile-catalog")
+def gold_catalog(spark: SparkSession, tables_dir: str, rows: int = 10, stored: str | None = None) -> DataFrame:
+    """Catalog tables over both gold folders and a preview of up to ``rows`` rows of each.
+
+    ``stored`` names the root folder of layers that are there already; without it they are built first.
+    """
+    layout = sp.ProfileLayout(stored) if stored else _layers(spark, tables_dir, "profile-catalog")
     names = sp.register_gold_tables(spark, layout, f"profile_gold_{uuid.uuid4().hex[:8]}")
     parts = [sp.as_silver_columns(spark.table(n)).limit(rows).withColumn("gold_table", F.lit(t))
              for t, n in names.items()]
     return parts[0].unionByName(parts[1])
 
 
-def gold_by_date(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
+def gold_by_date(spark: SparkSession, tables_dir: str, day: str | None = None, stored: str | None = None) -> DataFrame:
     """One day's rows of the available gold table (partition-pruned on Date).
 
-    Without ``day``, the earliest day present is read.
+    Without ``day``, the earliest day present is read.  ``stored`` names the
+    root folder of layers that are there already; without it they are built first.
     """
-    layout = _layers(spark, tables_dir, "profile-by-date")
+    layout = sp.ProfileLayout(stored) if stored else _layers(spark, tables_dir, "profile-by-date")
     gold = sp.read_gold(spark, layout, p.GOLD_AVAILABLE)
     if day is None:
         day = gold.agg(F.min("Date")).first()[0]
@@ -157,7 +161,7 @@ def join_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flattened users that the inner lookup join drops, with the name that failed."""
     pin_utc(spark)
     lookup = lookup_table(spark, tables_dir)
-    return p.join_drops(bronze_batch(spark, tables_dir), lookup, p.lookup_fits_broadcast(lookup))
+    return p.join_drops(bronze_batch(spark, tables_dir), lookup)
 
 
 def username_merge_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
+def with_trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
     if interval:
@@ -42,7 +43,7 @@ def append_stream(
         writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
-    writer = _trigger(writer, available_now, interval)
+    writer = with_trigger(writer, available_now, interval)
     if table:
         return writer.option("path", path).toTable(table)
     return writer.start(path)
@@ -70,7 +71,7 @@ def complete_stream(
     writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
     if query_name:
         writer = writer.queryName(query_name)
-    return _trigger(writer, available_now, interval).start()
+    return with_trigger(writer, available_now, interval).start()
 
 
 def memory_stream(aggregate: DataFrame, name: str, mode: str = "complete", available_now: bool = True) -> StreamingQuery:
@@ -80,13 +81,13 @@ def memory_stream(aggregate: DataFrame, name: str, mode: str = "complete", avail
     results of bounded size.
     """
     writer = aggregate.writeStream.format("memory").queryName(name).outputMode(mode)
-    return _trigger(writer, available_now, None).start()
+    return with_trigger(writer, available_now, None).start()
 
 
 def console_stream(aggregate: DataFrame, mode: str = "complete", interval: str | None = None) -> StreamingQuery:
     """Prints the result at every trigger and runs until stopped."""
     writer = aggregate.writeStream.format("console").outputMode(mode).option("truncate", "false")
-    return _trigger(writer, False, interval).start()
+    return with_trigger(writer, False, interval).start()
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -109,10 +110,13 @@ def save_managed_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("errorifexists").saveAsTable(name)
 
 
-def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """Registers a catalog table over an existing folder; its schema is read from the files.
+def external_table(spark: SparkSession, name: str, path: str, schema: T.StructType, fmt: str = "parquet") -> None:
+    """Registers a catalog table over an existing folder.
 
     For a folder written by a stream sink the table lists files through the
     sink's commit log, so it sees committed files only, partitions included.
+    A folder without rows has no files to take columns from and gets those of ``schema``.
     """
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{path}'")
+    empty = spark.read.format(fmt).schema(schema).load(path).isEmpty()
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {f'({columns})' if empty else ''} USING {fmt} LOCATION '{path}'")

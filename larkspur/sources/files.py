@@ -19,11 +19,13 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _split_file(path: str) -> tuple[str, str | None]:
-    """A single-file path is read as its folder plus a glob on the file name."""
-    if path.rstrip("/").endswith(_FILE_SUFFIXES):
-        return posixpath.dirname(path.rstrip("/")), posixpath.basename(path.rstrip("/"))
-    return path, None
+def _as_glob(path: str) -> str:
+    """A table's path as a glob that matches only itself, be it one file or a folder of part files.
+
+    A plain stream source takes folders only; a glob may match both.
+    """
+    folder, name = posixpath.split(path.rstrip("/"))
+    return f"{folder}/{{{name}}}" if name.endswith(_FILE_SUFFIXES) else path
 
 
 def file_stream(
@@ -36,15 +38,13 @@ def file_stream(
     """Stream of the rows of a folder: existing files first, then each new one.
 
     A folder written by a Spark file sink is read through the sink's commit
-    log, so only committed files are seen.  ``path`` may also name one file.
+    log, so only committed files are seen.  ``path`` may also name a table
+    stored as one file or as a folder of part files.
     """
-    folder, glob = _split_file(path)
     reader = spark.readStream.format(fmt).schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    return reader.load(_as_glob(path))
 
 
 def read_layer(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
@@ -68,11 +68,6 @@ def stream_from_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.readStream.table(name)
 
 
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """Snapshot of a catalog table."""
-    return spark.table(name)
-
-
 def avro_scan(spark: SparkSession, path: str) -> DataFrame:
     """Reads an Avro file or folder by the format's class name."""
     return spark.read.format(AVRO_FORMAT).load(path)

@@ -118,8 +118,8 @@ if DataSource is not None:
     class HttpPollStreamReader(DataSourceStreamReader):
         """Each micro-batch polls every URL ``polls_per_batch`` times.
 
-        The offset counts polls made so far, so a restart from a checkpoint
-        continues with the next poll instead of repeating landed ones.
+        The offset is the clock in milliseconds and always rises, so a restart
+        from a checkpoint goes on polling.
         One input partition per group of URLs spreads requests over executors.
         """
 
@@ -135,7 +135,7 @@ if DataSource is not None:
 
         def latestOffset(self) -> dict:
             # Polling has no end: every trigger may make the next round of polls.
-            self._latest = getattr(self, "_latest", 0) + self.polls_per_batch
+            self._latest = max(getattr(self, "_latest", 0) + 1, time.time_ns() // 1_000_000)
             return {"polls": self._latest}
 
         def partitions(self, start: dict, end: dict):
@@ -144,9 +144,9 @@ if DataSource is not None:
                 return []
             if self.url_table:
                 # One partition per file of the endpoint table: URLs are read on executors.
-                return [_PollPartition(None, f, first, last - first, self.pause) for f in _url_files(self.url_table)]
+                return [_PollPartition(None, f, first, self.polls_per_batch, self.pause) for f in _url_files(self.url_table)]
             step = self.urls_per_partition
-            return [_PollPartition(self.urls[i:i + step], None, first, last - first, self.pause)
+            return [_PollPartition(self.urls[i:i + step], None, first, self.polls_per_batch, self.pause)
                     for i in range(0, len(self.urls), step)]
 
         def read(self, partition: _PollPartition):

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from larkspur.operators import profiles as p
-from larkspur.sinks.tables import append_stream, external_table, run_to_end
+from larkspur.sinks.tables import append_stream, external_table, run_to_end, with_trigger
 from larkspur.sources.files import file_stream
 
 RESPONSE_COLUMNS = T.StructType(
@@ -55,7 +55,8 @@ class ProfileLayout:
         return f"{self.root}/_checkpoints/{name}"
 
 
-def start_bronze(responses: DataFrame, layout: ProfileLayout) -> StreamingQuery:
+def start_bronze(responses: DataFrame, layout: ProfileLayout, available_now: bool = True,
+                 interval: str | None = None) -> StreamingQuery:
     """Parses landed responses into bronze; bodies that are not JSON objects go to quarantine.
 
     One stream writes both folders through ``foreachBatch``: each micro-batch
@@ -74,7 +75,7 @@ def start_bronze(responses: DataFrame, layout: ProfileLayout) -> StreamingQuery:
             batch.unpersist()
 
     writer = responses.writeStream.option("checkpointLocation", layout.checkpoint("bronze")).foreachBatch(land)
-    return writer.trigger(availableNow=True).start()
+    return with_trigger(writer, available_now, interval).start()
 
 
 def bronze_stream(spark: SparkSession, layout: ProfileLayout) -> DataFrame:
@@ -82,36 +83,34 @@ def bronze_stream(spark: SparkSession, layout: ProfileLayout) -> DataFrame:
     return file_stream(spark, layout.bronze, schema, fmt=layout.fmt).drop("batch")
 
 
-def silver_stream(spark: SparkSession, layout: ProfileLayout, lookup: DataFrame, broadcast: bool = True,
-                  named_leaves: bool = False) -> DataFrame:
-    flatten = p.flatten_profiles_named if named_leaves else p.flatten_profiles
-    return p.join_lookup(flatten(bronze_stream(spark, layout)), lookup, broadcast)
+def silver_stream(spark: SparkSession, layout: ProfileLayout, lookup: DataFrame) -> DataFrame:
+    return p.join_lookup(p.flatten_profiles(bronze_stream(spark, layout)), lookup)
 
 
-def start_silver(spark: SparkSession, layout: ProfileLayout, lookup: DataFrame, broadcast: bool = True,
-                 table: str | None = None, named_leaves: bool = False) -> StreamingQuery:
+def start_silver(spark: SparkSession, layout: ProfileLayout, lookup: DataFrame,
+                 table: str | None = None, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Flattens, cleans and joins stored bronze; appends each micro-batch to silver."""
-    return append_stream(silver_stream(spark, layout, lookup, broadcast, named_leaves), layout.silver,
-                         layout.checkpoint("silver"), fmt=layout.fmt, table=table)
+    return append_stream(silver_stream(spark, layout, lookup), layout.silver, layout.checkpoint("silver"),
+                         fmt=layout.fmt, table=table, available_now=available_now, interval=interval)
 
 
-def start_gold(spark: SparkSession, layout: ProfileLayout) -> list[StreamingQuery]:
+def start_gold(spark: SparkSession, layout: ProfileLayout, available_now: bool = True,
+               interval: str | None = None) -> list[StreamingQuery]:
     """Two streams over stored silver, one per gold table, each partitioned by Date."""
     queries = []
     for table, keep in ((p.GOLD_AVAILABLE, p.available), (p.GOLD_NOT_AVAILABLE, p.not_available)):
         silver = file_stream(spark, layout.silver, p.SILVER_SCHEMA, fmt=layout.fmt)
         queries.append(
             append_stream(keep(silver), layout.gold(table), layout.checkpoint(f"gold_{table}"), fmt=layout.fmt,
-                          partition_by=("Date",))
+                          partition_by=("Date",), available_now=available_now, interval=interval)
         )
     return queries
 
 
-def run_layers(spark: SparkSession, responses: DataFrame, lookup: DataFrame, layout: ProfileLayout,
-               broadcast: bool = True) -> None:
+def run_layers(spark: SparkSession, responses: DataFrame, lookup: DataFrame, layout: ProfileLayout) -> None:
     """Runs bronze, silver and both gold streams to the end of the available input."""
     run_to_end(start_bronze(responses, layout))
-    run_to_end(start_silver(spark, layout, lookup, broadcast))
+    run_to_end(start_silver(spark, layout, lookup))
     for query in start_gold(spark, layout):
         run_to_end(query)
 
@@ -121,7 +120,7 @@ def register_gold_tables(spark: SparkSession, layout: ProfileLayout, prefix: str
     names = {}
     for table in (p.GOLD_AVAILABLE, p.GOLD_NOT_AVAILABLE):
         name = f"{prefix}_{table}"
-        external_table(spark, name, layout.gold(table), fmt=layout.fmt)
+        external_table(spark, name, layout.gold(table), p.SILVER_SCHEMA, fmt=layout.fmt)
         names[table] = name
     return names
 
@@ -133,4 +132,4 @@ def as_silver_columns(df: DataFrame) -> DataFrame:
 
 def read_gold(spark: SparkSession, layout: ProfileLayout, table: str) -> DataFrame:
     """A gold folder with Date kept as text, in silver column order."""
-    return as_silver_columns(spark.read.format(layout.fmt).load(layout.gold(table)))
+    return as_silver_columns(spark.read.format(layout.fmt).schema(p.SILVER_SCHEMA).load(layout.gold(table)))

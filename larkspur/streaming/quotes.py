@@ -136,8 +136,3 @@ def start_watermarked_gold(silver: DataFrame, path: str, checkpoint: str, delay:
     """
     gold = window_max_price(silver.withWatermark(ts_col, delay), size, ts_col=ts_col)
     return append_stream(gold, path, checkpoint, fmt=fmt, available_now=available_now)
-
-
-def stream_columns(df: DataFrame) -> DataFrame:
-    """Gold columns in their fixed order."""
-    return df.select(F.col("Symbol"), F.col("window"), F.col("max_price"))

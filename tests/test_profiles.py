@@ -151,12 +151,23 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_lookup_join_is_broadcast_only_when_checked(spark, small):
-    lookup = pp.lookup_table(spark, small)
-    flat = p.flatten_profiles(pp.bronze_batch(spark, small))
-    assert p.lookup_fits_broadcast(lookup)
-    assert "BroadcastHashJoin" in _plan(p.join_lookup(flat, lookup, True))
-    assert not p.lookup_fits_broadcast(lookup, max_rows=10)
+def test_streams_read_tables_stored_as_folders(spark, small, tmp_path):
+    from larkspur.plans import quotes as pq
+
+    for name in ("profile_responses", "user_lookup", "quote_feed"):
+        spark.read.parquet(table_path(small, name)).repartition(3).write.parquet(table_path(str(tmp_path), name))
+    assert pp.bronze_ingest(spark, str(tmp_path)).count() == pp.bronze_ingest(spark, small).count() > 0
+    assert pq.bronze_ingest(spark, str(tmp_path)).count() == pq.bronze_ingest(spark, small).count() > 0
+
+
+def test_gold_with_one_empty_table(spark, small, tmp_path):
+    responses = spark.read.parquet(table_path(small, "profile_responses"))
+    named = responses.where(F.get_json_object("body", "$.nationality").isNotNull() & (F.get_json_object("body", "$.nationality") != ""))
+    named.write.parquet(table_path(str(tmp_path), "profile_responses"))
+    spark.read.parquet(table_path(small, "user_lookup")).write.parquet(table_path(str(tmp_path), "user_lookup"))
+    split = pp.gold_split(spark, str(tmp_path))
+    assert split.count() > 0
+    assert pp.layers(spark, str(tmp_path)).count() == split.count()
 
 
 def test_one_day_read_prunes_partitions(spark, small):

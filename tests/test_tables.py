@@ -30,7 +30,7 @@ def test_stream_into_catalog_table_and_back(spark):
     again = stream_from_table(spark, "landed_rows_test").withColumn("twice", F.col("id") * 2)
     run_to_end(append_stream(again, root + "/out", root + "/_cp2"))
     assert sorted(r.twice for r in spark.read.parquet(root + "/out").collect()) == [0, 2, 4, 6, 8]
-    external_table(spark, "landed_rows_copy", root + "/out")
+    external_table(spark, "landed_rows_copy", root + "/out", again.schema)
     assert spark.table("landed_rows_copy").count() == 5
 
 
