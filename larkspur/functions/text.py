@@ -2,21 +2,12 @@
 
 from __future__ import annotations
 
+import html
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-# Named HTML entities decoded in extracted page text; "&amp;" goes last so
-# that "&amp;lt;" decodes once, to "&lt;".
-HTML_ENTITIES = [
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&apos;", "'"),
-    ("&nbsp;", " "),
-    ("&amp;", "&"),
-]
-
+from pyspark.sql import types as T
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,12 +23,14 @@ def trim_space(text: Column | str) -> Column:
     return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
 
 
+@F.pandas_udf(T.StringType())
+def _unescape(texts: pd.Series) -> pd.Series:
+    return texts.map(html.unescape, na_action="ignore").str.replace("\xa0", " ")
+
+
 def html_unescape(text: Column | str) -> Column:
-    """Decodes the common named HTML entities."""
-    out = _col(text)
-    for entity, char in HTML_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+    """Decodes all named and numeric HTML entities; a no-break space becomes a space."""
+    return _unescape(_col(text))
 
 
 def html_text(fragment: Column | str) -> Column:

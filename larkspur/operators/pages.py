@@ -16,16 +16,27 @@ from pyspark.sql import functions as F
 from larkspur.functions.quotes import clean_number, strip_parens
 from larkspur.functions.text import html_text
 
-HEADER_ID_PATTERN = r"""id\s*=\s*["']quote-header-info["']"""
+HEADER_ID_PATTERN = r"""(?<![-\w])id\s*=\s*["']quote-header-info["']"""
 H1_PATTERN = r"(?is)<h1\b[^>]*>(.*?)</h1\s*>"
 STREAMER_PATTERN = r"(?is)<fin-streamer\b[^>]*>(.*?)</fin-streamer\s*>"
 SPAN_PATTERN = r"(?is)<span\b[^>]*>(.*?)</span\s*>"
 
 
 def header_section(html: Column) -> Column:
-    """Text from the first quote header's id onwards; NULL when the page has none."""
+    """The inside of the first element with the header's id; NULL when the page has none.
+
+    The element ends where as many of its own tags have closed as have opened.
+    One that never closes runs to the end of the page.
+    """
     parts = F.split(html, HEADER_ID_PATTERN, 2)
-    return F.when(F.size(parts) == 2, F.try_element_at(parts, F.lit(2)))
+    tag = F.regexp_extract(F.element_at(parts, 1), r"<([a-zA-Z][\w-]*)[^<>]*$", 1)
+    pieces = F.split(F.element_at(parts, 2), F.concat(F.lit("(?i)</"), tag, F.lit(r"\s*>")))
+    opened = F.transform(pieces, lambda p: F.size(F.split(p, F.concat(F.lit("(?i)<"), tag, F.lit(r"[\s>]")))) - 1)
+    start = F.struct(F.lit(1).alias("depth"), F.lit(0).alias("pieces"))
+    step = lambda a, n: F.when(a["depth"] <= 0, a).otherwise(
+        F.struct((a["depth"] + n - 1).alias("depth"), (a["pieces"] + 1).alias("pieces")))
+    inside = F.slice(pieces, F.lit(1), F.aggregate(opened, start, step)["pieces"])
+    return F.when(F.size(parts) == 2, F.array_join(inside, " "))
 
 
 def _nth_streamer(streamers: Column, n: int) -> Column:

@@ -83,29 +83,25 @@ def publish_landing(messages: DataFrame, path: str, topic: str) -> None:
     as_landed_rows(messages, topic).write.mode("append").parquet(path)
 
 
-def rank_within(df: DataFrame, key, order: list[str], name: str = "rank", partitions: int | None = None) -> DataFrame:
+def rank_within(df: DataFrame, key, order: list[str], name: str = "rank", bucket: Column | None = None) -> DataFrame:
     """Adds ``name``: the 0-based position of each row within its ``key`` by ``order``.
 
     ``key`` is a column name or a list of them; NULL keys form groups of
-    their own.  A window partitioned by the key would sort a hot key's rows
-    in one task.  Instead rows are range-partitioned on (key, order), so a hot
-    key spans several partitions; rows are numbered within each partition and
-    key, and each partition's start offset per key (a running sum of
-    per-partition counts, a table of partitions x keys) is added.
+    their own.  A window partitioned by the key alone would sort a hot key's
+    rows in one task.  So each key is cut by ``bucket``, which must not fall as
+    the first order column rises (by default that column's hour); rows are
+    numbered within key and bucket, and the running count of the key's earlier
+    buckets is added.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    placed = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id())
-    local = placed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(*order)) - 1
-    )
-    counts = placed.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(F.col("_part").alias("_o_part"), *[F.col(k).alias(f"_o_{k}") for k in keys],
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    same = F.col("_part") == F.col("_o_part")
-    for k in keys:
-        same = same & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
-    ranked = local.join(offsets, same)
-    return ranked.withColumn(name, F.col("_offset") + F.col("_local")).drop(
-        "_part", "_local", "_offset", "_o_part", *[f"_o_{k}" for k in keys])
+    placed = df.withColumn("_bucket", F.date_trunc("hour", F.col(order[0])) if bucket is None else bucket)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(*[F.col(k).alias(f"_o{i}") for i, k in enumerate([*keys, "_bucket"])],
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    same = F.lit(True)
+    for i, k in enumerate([*keys, "_bucket"]):
+        same = same & F.col(k).eqNullSafe(F.col(f"_o{i}"))
+    ranked = placed.withColumn("_local", F.row_number().over(within) - 1).join(offsets, same)
+    return ranked.withColumn(name, F.col("_offset") + F.col("_local")).select(*df.columns, name)

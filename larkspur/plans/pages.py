@@ -76,7 +76,7 @@ def producer_keyed(spark: SparkSession, tables_dir: str, servers: str | None = N
     symbols = quotes.select("symbol").distinct()
     positions = symbols.select("symbol", (F.row_number().over(Window.orderBy("symbol")) - 1).alias("position"))
     rounds = rank_within(quotes, "symbol", ["fetched_at", "page_id"], name="round")
-    numbered = rounds.join(F.broadcast(positions), "symbol")
+    numbered = rounds.join(positions, "symbol")
     keyed = quote_messages(numbered.withColumnRenamed("fetched_at", "produced_at"), key=round_key())
     if servers:
         from larkspur.operators.producer import publish_kafka

@@ -127,13 +127,33 @@ def test_keyed_producer_rounds(spark, odd):
     assert len(set(keys)) == len(keys)
 
 
+def test_keyed_producer_publishes_every_quote(spark, small):
+    assert pg.producer_keyed(spark, small).count() == pg.page_messages(spark, small).count()
+
+
 def test_rank_within_matches_window_with_a_hot_key(spark):
     from pyspark.sql import Window
 
     from larkspur.operators.producer import rank_within
 
-    rows = [("hot", i, i % 7) for i in range(3000)] + [(f"k{i % 13}", i, 0) for i in range(400)] + [(None, 5, 1)]
-    df = spark.createDataFrame(rows, "key string, t int, tie int")
-    got = {(r.key, r.t, r.tie): r.rank for r in rank_within(df, "key", ["t", "tie"], partitions=6).collect()}
-    expected = df.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("t", "tie")) - 1)
-    assert got == {(r.key, r.t, r.tie): r.rank for r in expected.collect()}
+    df = spark.range(400_000).select(
+        F.when(F.col("id") % 3 > 0, "hot").when(F.col("id") % 1000 > 0, F.concat(F.lit("k"), F.col("id") % 13)).alias("key"),
+        F.timestamp_seconds(F.pmod(F.xxhash64("id"), F.lit(500_000))).alias("t"), "id", F.repeat(F.lit("payload"), 5).alias("text"))
+    expected = df.withColumn("plain", F.row_number().over(Window.partitionBy("key").orderBy("t", "id")) - 1)
+    got = rank_within(df, "key", ["t", "id"]).select("id", "rank", "text")
+    assert expected.join(got, "id").where("plain = rank").count() == 400_000
+
+
+def _one_page(spark, html):
+    from larkspur.operators.pages import quote_fields
+
+    row = quote_one_page(spark.createDataFrame([(1, html)], "page_id long, html string")).first()
+    return row.stock_name, row.price, row.change, row.percent
+
+
+def test_fields_stay_inside_the_header(spark):
+    after = "<h1>Decoy</h1><fin-streamer>9</fin-streamer>"
+    assert _one_page(spark, f'<div id="quote-header-info"><div></div></div>{after}')[:2] in ((None, None), ("", None))
+    inner = "<div><h1>Caf&eacute; &#8211; A&#x27;s</h1></div><fin-streamer>1,5</fin-streamer>"
+    page = f'<div data-id="quote-header-info"><h1>No</h1></div><div id="quote-header-info">{inner}</div>{after}'
+    assert _one_page(spark, page)[:2] == ("Café – A's", 15.0)
