@@ -6,6 +6,7 @@ streaming frame (the reports sort, so they are batch only).
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -192,9 +193,12 @@ def symbol_slices(silver: DataFrame, symbols: Iterable[str]) -> DataFrame:
 
 
 def view_name(prefix: str, symbol: str) -> str:
-    """A catalog-safe view name for one ticker ('SBIN.NS' -> 'quotes_sbin_ns')."""
+    """A catalog-safe view name of one ticker alone ('SBIN.NS' -> 'quotes_sbin_ns_' and a checksum).
+
+    The checksum of the exact ticker keeps apart names that differ only in case or signs.
+    """
     safe = "".join(ch if ch.isalnum() else "_" for ch in symbol.lower())
-    return f"{prefix}_{safe}"
+    return f"{prefix}_{safe}_{zlib.crc32(symbol.encode()):08x}"
 
 
 def minute_max_report(messages: DataFrame, size: str = "1 minute") -> DataFrame:
@@ -208,7 +212,7 @@ def resent_messages(messages: DataFrame) -> DataFrame:
     One row per repeat (tombstones excluded): partition, offset, broker time,
     value text and ``copy``, the number of earlier messages with the same key
     and value (1 for the first resend), in (time, partition, offset) order.
-    Copy groups are numbered with a range-partitioned rank, so a group that
+    Copy groups are numbered hour by hour, so a group that
     holds a large share of the messages is still spread over many tasks.
     """
     from larkspur.operators.producer import rank_within

@@ -41,9 +41,3 @@ def small(data_dir):
 @pytest.fixture(scope="session")
 def odd(data_dir):
     return os.path.join(data_dir, "odd")
-
-
-def rows(df, *cols):
-    """Sorted tuples of a DataFrame's rows (or of the given columns)."""
-    sel = df.select(*cols) if cols else df
-    return sorted((tuple(r) for r in sel.collect()), key=repr)

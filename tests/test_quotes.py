@@ -5,8 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from brute import as_number, as_text, parse_object
-from conftest import rows
+from brute import as_number, as_text, parse_object, rows
 from larkspur.operators import quotes as q
 from larkspur.plans import quotes as pq
 from larkspur.sources.files import table_path
@@ -167,8 +166,8 @@ def test_symbol_slices_publish_views(spark, small):
     out = pq.symbol_slices(spark, small, ["VLRN.NS", "NOPE.NS"], view_prefix="slice")
     silver = pq.silver_batch(spark, small)
     assert out.count() == silver.where(F.col("Symbol") == "VLRN.NS").count() > 0
-    assert spark.table("slice_nope_ns").count() == 0
-    assert spark.table("slice_vlrn_ns").count() == out.count()
+    assert spark.table(q.view_name("slice", "NOPE.NS")).count() == 0
+    assert spark.table(q.view_name("slice", "VLRN.NS")).count() == out.count()
 
 
 def test_watermark_drops_nothing_in_time(spark, small):
