@@ -24,7 +24,7 @@ from larkspur.llm.texts import documents, flat_strings, key_groups, mixed, piece
 from larkspur.session import fresh_dir
 
 LENGTH = 100
-GRAM = 16
+GRAM = 40  # a multiple of 8; longer ones are shared by chance less often, but make more stretches
 SHARD_ROWS = 30_000
 _BASE = np.uint64(0x9FB21C651E98DF25)
 _BACK = np.uint64(pow(0x9FB21C651E98DF25, -1, 1 << 64))
@@ -43,7 +43,10 @@ def stretches(texts: pa.Array) -> tuple[np.ndarray, ...]:
         return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3)), np.zeros(0, np.uint64)
     data = np.ascontiguousarray(data)
     word = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
-    least = gram = mixed(mixed(word[:-8]) + word[8:])
+    gram = np.zeros(len(data) - GRAM + 1, np.uint64)
+    for k in range(0, GRAM, 8):
+        gram = mixed(gram + word[k : k + len(gram)])
+    least = gram
     span, grams = 1, LENGTH - GRAM + 1
     while 2 * span <= grams:
         least = np.minimum(least[:-span], least[span:])

@@ -99,7 +99,7 @@ class SuffixSorter:
     """
 
     def __init__(self, text: np.ndarray, depth: int, memory: int = QUEUE_BYTES):
-        self.text, self.depth, self.memory = text.astype(np.int64), depth, memory
+        self.text, self.depth, self.memory = text.astype(np.uint16), depth, memory  # two bytes sort fastest
         n = len(text)
         change = np.append(np.flatnonzero(text[1:] != text[:-1]) + 1, n)
         size = np.diff(change, prepend=0)
@@ -133,7 +133,9 @@ class SuffixSorter:
         # The zero after the last string is the least suffix; no other one induces the zeros.
         zeros = seeds[text[seeds] == 0]
         by_piece = np.concatenate([zeros, *found[::-1]])
-        place = np.searchsorted(seeds, by_piece)
+        number = np.zeros(len(text), np.int32)
+        number[seeds] = np.arange(len(seeds))
+        place = number[by_piece]
         size = np.append(np.diff(seeds) + 1, 1)[place]
         mark = self._hash(by_piece, size)
         name = np.empty(len(seeds), np.int64)
@@ -145,7 +147,9 @@ class SuffixSorter:
         while 2 * step <= self.depth + 1 and name.max(initial=0) + 1 < len(name):
             # Names of neighbours are joined to names of twice as many pieces.
             following = np.append(name[step:] + 1, np.zeros(min(step, len(name)), np.int64))[: len(name)]
-            name = np.unique((name << 32) | following, return_inverse=True)[1]
+            both = (name << 32) | following
+            order = np.argsort(both)
+            name[order] = np.cumsum(np.diff(both[order], prepend=both[order[:1]]) != 0)
             step *= 2
         return seeds[np.argsort(name, kind="stable")]
 
@@ -163,7 +167,7 @@ class SuffixSorter:
         longer = suffixes[at] - 1
         first = self.text[longer]
         order = np.argsort(first, kind="stable")
-        at, longer, first = at[order], longer[order], first[order]
+        at, longer, first = at[order], longer[order], first[order].astype(np.int64)
         cuts = np.flatnonzero(np.diff(first, prepend=-1))
         ends = np.append(cuts[1:], len(first))[: len(cuts)]
         common = np.zeros(len(at), np.int64)
@@ -192,7 +196,7 @@ class SuffixSorter:
         top = int(self.text.max(initial=0)) + 1
         large, kept = BucketQueue(self.memory), BucketQueue(self.memory)
         since = np.zeros(top, np.int64) if exact else None
-        cuts = np.searchsorted(self.text[seeds], np.arange(top + 1))
+        cuts = np.concatenate([[0], np.cumsum(np.bincount(self.text[seeds], minlength=top))])
         seam = lambda a, b: min(int(self.run[a]), int(self.run[b]), self.depth)
         for character in range(top):
             last = None
@@ -248,14 +252,15 @@ def later_strings(texts: pa.Array, ids: np.ndarray, starts: np.ndarray, length:
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     size = np.diff(offsets)
     begin = offsets[:-1] - offsets[0] + np.arange(len(size))
-    text = np.insert(data.astype(np.int64) + 1, offsets[1:] - offsets[0], 0)
+    text = np.insert(data.astype(np.uint16) + 1, offsets[1:] - offsets[0], 0)
+    owner = np.repeat(np.arange(len(size)), size + 1)
     rows, places = [], []
     for suffixes, shared in SuffixSorter(text, length, memory).buckets():
         same = shared >= length
         group = np.cumsum(~same)
         member = same | np.append(same[1:], False)
         at, group = suffixes[member], group[member]
-        row = np.searchsorted(begin, at, side="right") - 1
+        row = owner[at]
         place = at - begin[row]
         whole = place + length <= size[row]
         row, place, group = row[whole], place[whole], group[whole]
