@@ -147,7 +147,7 @@ def test_rank_within_matches_window_with_a_hot_key(spark):
 def _one_page(spark, html):
     from larkspur.operators.pages import quote_fields
 
-    row = quote_one_page(spark.createDataFrame([(1, html)], "page_id long, html string")).first()
+    row = quote_fields(spark.createDataFrame([(1, html)], "page_id long, html string")).first()
     return row.stock_name, row.price, row.change, row.percent
 
 
