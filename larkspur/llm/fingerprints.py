@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.texts import documents, flat_strings, mixed, pieces, shingle_hashes, split_words
+from larkspur.llm.texts import documents, flat_strings, in_small_batches, mixed, pieces, shingle_hashes, split_words
 from larkspur.session import fresh_dir
 
 EXACT = 16  # lanes of 64 bits
@@ -146,7 +146,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(i, 1), *compare(pair)], names=["doc_id", *names])
 
     stored = fresh_dir(spark, "fingerprints")
-    ordered = docs.select("doc_id", "text").repartitionByRange(F.col("doc_id").desc_nulls_last()).sortWithinPartitions(
+    ordered = in_small_batches(docs).select("doc_id", "text").repartitionByRange(F.col("doc_id").desc_nulls_last()).sortWithinPartitions(
         F.col("doc_id").desc_nulls_last(), "text")
     ordered.mapInArrow(run, schema).write.parquet(stored)
     rows = spark.read.schema(schema).parquet(stored)

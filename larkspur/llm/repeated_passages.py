@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.llm.repeated_strings import later_strings
-from larkspur.llm.texts import documents, flat_strings, key_groups, mixed, pieces, text_bytes
+from larkspur.llm.texts import documents, flat_strings, in_small_batches, key_groups, mixed, pieces, text_bytes
 from larkspur.session import fresh_dir
 
 LENGTH = 100
@@ -91,7 +91,7 @@ def _filed(docs: DataFrame, fragments: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*rows), kinds)], names=names)
 
     names = ["fragment", "ids", "keys", "each", "hashes", "starts", "ends", "contents"]
-    return docs.mapInArrow(run, "fragment int, " + ", ".join(f"{n} binary" for n in names[1:]))
+    return in_small_batches(docs).mapInArrow(run, "fragment int, " + ", ".join(f"{n} binary" for n in names[1:]))
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

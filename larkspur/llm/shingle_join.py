@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from larkspur.llm.components import components
 from larkspur.llm.fingerprints import text_hashes
-from larkspur.llm.texts import documents, flat_strings, key_groups, mixed, pieces, shingle_hashes, split_words
+from larkspur.llm.texts import documents, flat_strings, in_small_batches, key_groups, mixed, pieces, shingle_hashes, split_words
 from larkspur.session import fresh_dir
 
 WORDS = 5
@@ -69,7 +69,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
             parts = [pa.array((t[starts[1:]] - t[starts[:-1]]).view(np.int64)) for t in total]
             yield pa.RecordBatch.from_arrays([piece["doc_id"], pa.array(np.diff(starts)), *parts], names=["doc_id", "n", "h1", "h2"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, h1 long, h2 long")
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(run, "doc_id long, n long, h1 long, h2 long")
 
 
 def _fragment_rows(docs: DataFrame, fragments: int) -> DataFrame:

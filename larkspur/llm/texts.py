@@ -12,7 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Text bytes handled at once in a Python worker; a longer text is handled alone.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
+
+
+#: Rows that Spark hands to a Python worker at once; texts may be long.
+BATCH_ROWS = 1000
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with the session set to hand its rows to Python workers in small batches."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return docs
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +86,7 @@ def with_text_columns(
             new = compute(flat_strings(piece["text"]))
             yield pa.RecordBatch.from_arrays([piece[c] for c in kept] + list(new), names=schema.names)
 
-    return sent.mapInArrow(run, schema)
+    return in_small_batches(sent).mapInArrow(run, schema)
 
 
 def key_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str], least: int = 1) -> Iterator[pa.Table]:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.texts import documents, encode_by_word, flat_strings, pieces
+from larkspur.llm.texts import documents, encode_by_word, flat_strings, in_small_batches, pieces
 from larkspur.session import fresh_dir
 
 END_ID = 2
@@ -120,7 +120,7 @@ def tokenised_blocks(docs: DataFrame, path: str, end_id: int = END_ID) -> DataFr
         if names:
             yield block()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange(F.col("doc_id").asc_nulls_first())
+    ordered = in_small_batches(docs).select("doc_id", "text").repartitionByRange(F.col("doc_id").asc_nulls_first())
     return ordered.sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text").mapInArrow(run, RAW)
 
 
