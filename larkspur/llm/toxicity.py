@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.llm.texts import (
-    documents, flat_strings, fold, labelled, split_words, spread_sample, with_text_columns,
+    documents, flat_strings, fold, labelled, shingle_hashes, split_words, spread_sample, with_text_columns,
 )
 
 SAMPLE = 8000
@@ -168,8 +168,8 @@ def train(texts: list[str], labels: list[int], steps: int = 150, rate: float = 0
     stems = pc.utf8_slice_codeunits(plain.dictionary, 0, STEM).dictionary_encode()
     stem = stems.indices.to_numpy()[codes].astype(np.int64)
     toxic = np.repeat(np.asarray(labels, bool), np.diff(offsets))
-    around = np.stack([np.roll(codes, 1), codes, np.roll(codes, -1)], 1)
-    single = np.unique(around, axis=0, return_index=True)[1]
+    around = shingle_hashes(np.concatenate([codes[-1:], codes, codes[:1]]), 3)
+    single = np.unique(around, return_index=True)[1]
     words = beyond_chance(codes[single], toxic[single], len(plain.dictionary))
     marked = beyond_chance(stem[single], toxic[single], len(stems.dictionary))
     model.words = [w for w in plain.dictionary.take(pa.array(words)).to_pylist() if w]
