@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from larkspur.llm.components import components
 from larkspur.llm.fingerprints import text_hashes
-from larkspur.llm.texts import documents, flat_strings, in_small_batches, key_groups, mixed, pieces, shingle_hashes, split_words
+from larkspur.llm.texts import (
+    BATCH_ROWS, documents, flat_strings, in_small_batches, key_groups, mixed, pieces, shingle_hashes, split_words,
+)
 from larkspur.session import fresh_dir
 
 WORDS = 5
@@ -98,27 +100,52 @@ def _fragment_rows(docs: DataFrame, fragments: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "fragment int, ids binary, counts binary, low binary")
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In each fragment, every document's shingles that others have too, with the number of documents."""
-    for group in key_groups(batches, ["fragment"]):
-        joined = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
-        low = joined("low", "<u4")
-        docs = np.repeat(joined("ids", np.int64), joined("counts", "<u4"))
-        order = np.argsort(low, kind="stable")
-        first = np.flatnonzero(np.diff(low[order].astype(np.int64), prepend=-1))
-        often = np.diff(first, append=len(low))
-        spread = np.empty(len(low), np.int32)
-        spread[order] = np.repeat(often, often)
-        keep = np.flatnonzero(spread > 1)
-        low, docs, spread = low[keep], docs[keep], spread[keep]
+def _unpacked(group: pa.Table, name: str, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(group[name].to_pylist()), kind)
+
+
+def _shared(fragments: int):
+    """In each fragment, every document's shingles that others have too, with the number of documents.
+
+    They are packed by bucket of documents, so that a fragment gives one row per bucket
+    rather than one per document.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in key_groups(batches, ["fragment"]):
+            low = _unpacked(group, "low", "<u4")
+            docs = np.repeat(_unpacked(group, "ids", "<i8"), _unpacked(group, "counts", "<u4"))
+            order = np.argsort(low, kind="stable")
+            first = np.flatnonzero(np.diff(low[order].astype(np.int64), prepend=-1))
+            often = np.diff(first, append=len(low))
+            spread = np.empty(len(low), "<i4")
+            spread[order] = np.repeat(often, often)
+            keep = np.flatnonzero(spread > 1)
+            bucket = (mixed(docs[keep]) % np.uint64(fragments)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            keep, cuts = keep[order], np.searchsorted(bucket[order], np.arange(fragments + 1))
+            shingles = low[keep].astype("<i8") + (int(group["fragment"][0].as_py()) << 32)
+            full = np.flatnonzero(np.diff(cuts))
+            packed = [pa.array([c[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary())
+                      for c in (docs[keep].astype("<i8"), shingles, spread[keep])]
+            yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *packed], names=["bucket", "ids", "shingles", "spread"])
+
+    return run
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shared shingles of all fragments put together, one row per document."""
+    for group in key_groups(batches, ["bucket"]):
+        docs = _unpacked(group, "ids", "<i8")
         order = np.argsort(docs, kind="stable")
         docs = docs[order]
-        start = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1 if len(docs) else 0))
+        start = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
         offsets = pa.array(np.append(start, len(docs)).astype(np.int32))
-        shingles = low[order].astype(np.int64) + (int(group["fragment"][0].as_py()) << 32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(docs[start]), pa.ListArray.from_arrays(offsets, pa.array(shingles)),
-             pa.ListArray.from_arrays(offsets, pa.array(spread[order]))], names=["doc_id", "shingles", "spread"])
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(_unpacked(group, name, kind)[order]))
+                 for name, kind in (("shingles", "<i8"), ("spread", "<i4"))]
+        whole = pa.RecordBatch.from_arrays([pa.array(docs[start]), *lists], names=["doc_id", "shingles", "spread"])
+        for at in range(0, whole.num_rows, BATCH_ROWS):
+            yield whole.slice(at, BATCH_ROWS)
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,10 +199,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
     originals = docs.select("doc_id", "text").where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
     dealt = _fragment_rows(originals, fragments).repartition(fragments, "fragment").sortWithinPartitions("fragment")
-    shared = store(dealt.mapInArrow(_shared, "doc_id long, shingles array<long>, spread array<int>"), "shared-shingles")
-
-    whole = shared.groupBy("doc_id").agg(
-        F.flatten(F.collect_list("shingles")).alias("shingles"), F.flatten(F.collect_list("spread")).alias("spread"))
+    shared = dealt.mapInArrow(_shared(fragments), "bucket int, ids binary, shingles binary, spread binary")
+    shared = shared.repartition(fragments, "bucket").sortWithinPartitions("bucket")
+    whole = shared.mapInArrow(_by_document, "doc_id long, shingles array<long>, spread array<int>")
     whole = whole.join(members.where("doc_id = first").select("doc_id", "n"), "doc_id").withColumn("shared", F.size("shingles"))
     whole = store(whole.where(100 * F.col("shared") >= PERCENT * F.col("n")), "possible-duplicates")
     # In the order from rare to common, shingles of one document alone come first and take up their share of the prefix.
