@@ -71,6 +71,11 @@ GOLD_SCHEMA = T.StructType(
 )
 
 
+BOARD_COLUMNS = ["Symbol", "Company_Name", "Indian_Market_Price", "Market_Price_Change", "Market_ChangePercent",
+                 "confluent_timestamp"]
+BOARD_SCHEMA = T.StructType([SILVER_SCHEMA[c] for c in BOARD_COLUMNS])
+
+
 def decode_messages(messages: DataFrame, time_name: str = "confluent_timestamp") -> DataFrame:
     """Kafka rows -> (value text, broker time); key, topic, partition, offset dropped."""
     return messages.select(F.col("value").cast("string").alias("value"), F.col("timestamp").alias(time_name))
@@ -144,6 +149,16 @@ def window_max_price(
     )
 
 
+def latest_quotes(silver: DataFrame) -> DataFrame:
+    """The newest silver row of every symbol; ties go to the higher price, change, percent and name.
+
+    A structure's maximum compares field by field with NULL lowest, so state is one row per symbol.
+    """
+    order = ["confluent_timestamp", "Indian_Market_Price", "Market_Price_Change", "Market_ChangePercent", "Company_Name"]
+    newest = silver.groupBy("Symbol").agg(F.max(F.struct(*order)).alias("_q"))
+    return newest.select("Symbol", *[f"_q.{c}" for c in BOARD_COLUMNS[1:]])
+
+
 def time_report(gold: DataFrame) -> DataFrame:
     """Gold rows labelled by window end, ordered by window end then price."""
     return (

@@ -148,6 +148,17 @@ def gold_by_date(spark: SparkSession, tables_dir: str, day: str | None = None, s
     return gold.where(F.col("Date") == F.lit(day))
 
 
+def nationality_counts(spark: SparkSession, tables_dir: str, stored: str | None = None) -> DataFrame:
+    """Profiles and distinct users per day and nationality over both gold tables.
+
+    A missing nationality is a group of its own.  ``stored`` names the root folder of
+    layers that are there already; without it they are built first.
+    """
+    layout = sp.ProfileLayout(stored) if stored else _layers(spark, tables_dir, "profile-nationalities")
+    return gold_union(spark, layout).groupBy("Date", "nationality").agg(
+        F.count("*").alias("profiles"), F.count_distinct("nameoftheuser").alias("users"))
+
+
 def unparsed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses that give no bronze row, as written to the quarantine folder."""
     pin_utc(spark)

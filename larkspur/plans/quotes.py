@@ -18,7 +18,7 @@ from larkspur.operators import quotes as q
 from larkspur.session import fresh_dir, pin_utc
 from larkspur.sinks.tables import complete_stream, run_to_end
 from larkspur.sources.files import read_layer, spread, table_path
-from larkspur.sources.kafka import landed_messages, landed_messages_stream
+from larkspur.sources.kafka import kafka_stream, landed_messages, landed_messages_stream
 from larkspur.streaming import quotes as sq
 
 QUOTE_TOPIC = "quotes.equity"
@@ -111,6 +111,35 @@ def watermarked_gold(spark: SparkSession, tables_dir: str, delay: str = "10 minu
     return read_layer(spark, f"{root}/gold", q.GOLD_SCHEMA)
 
 
+def live_board(spark: SparkSession, tables_dir: str, servers: str | None = None, topic: str = QUOTE_TOPIC,
+               username: str | None = None, password: str | None = None, tables: str | None = None,
+               root: str | None = None, interval: str | None = None) -> DataFrame:
+    """Follows the topic into catalog tables and keeps a board with every symbol's latest quote.
+
+    With ``servers`` the topic is read from Kafka, else from the landed feed.  The tables
+    are ``<tables>_bronze``, ``<tables>_silver`` and ``<tables>_board``, stored under
+    ``root``; calling again with the same ones resumes every stream.  With ``interval``
+    the three streams run on side by side until stopped (see ``spark.streams.active``);
+    otherwise they end with the available input.
+    """
+    pin_utc(spark)
+    layout = sq.QuoteLayout(root or fresh_dir(spark, "quote-board"))
+    tables = tables or f"quotes_{uuid.uuid4().hex[:8]}"
+    messages = (kafka_stream(spark, servers, topic, starting_offsets="earliest", username=username, password=password)
+                if servers else feed_stream(spark, tables_dir, topic))
+    run = {"available_now": interval is None, "interval": interval}
+    for start in (lambda: sq.start_bronze(messages, layout, table=f"{tables}_bronze", **run),
+                  lambda: sq.start_silver(spark, layout, table=f"{tables}_silver", **run),
+                  lambda: sq.start_board(spark, layout, **run)):
+        query = start()
+        if interval is None:
+            run_to_end(query)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in q.BOARD_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {tables}_board ({columns}) USING {layout.fmt} LOCATION '{layout.board}'")
+    spark.catalog.refreshTable(f"{tables}_board")
+    return spark.table(f"{tables}_board")
+
+
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
 

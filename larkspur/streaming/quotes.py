@@ -19,6 +19,7 @@ from larkspur.operators.quotes import (
     BRONZE_SCHEMA,
     SILVER_SCHEMA,
     decode_messages,
+    latest_quotes,
     quote_silver,
     window_max_price,
 )
@@ -45,6 +46,10 @@ class QuoteLayout:
     def gold(self) -> str:
         return f"{self.root}/gold"
 
+    @property
+    def board(self) -> str:
+        return f"{self.root}/board"
+
     def checkpoint(self, layer: str) -> str:
         return f"{self.root}/_checkpoints/{layer}"
 
@@ -88,6 +93,14 @@ def start_gold(spark: SparkSession, layout: QuoteLayout, size: str = "1 minute",
                            available_now=available_now, interval=interval)
 
 
+def start_board(spark: SparkSession, layout: QuoteLayout, available_now: bool = True,
+                interval: str | None = None) -> StreamingQuery:
+    """Keeps the latest quote of every symbol over stored silver, rewritten in full each trigger."""
+    silver = file_stream(spark, layout.silver, SILVER_SCHEMA, fmt=layout.fmt)
+    return complete_stream(latest_quotes(silver), layout.board, layout.checkpoint("board"), fmt=layout.fmt,
+                           available_now=available_now, interval=interval)
+
+
 def run_layers(spark: SparkSession, messages: Callable[[], DataFrame], layout: QuoteLayout,
                partitions: int | None = None) -> None:
     """Runs bronze, silver and gold to the end of the available input, in order.

@@ -174,3 +174,14 @@ def test_one_day_read_prunes_partitions(spark, small):
     day = pp.gold_by_date(spark, small, "2026-03-03")
     plan = _plan(day)
     assert "PartitionFilters: [isnotnull(Date" in plan and "2026-03-03" in plan
+
+
+def test_nationality_counts_add_up_over_stored_gold(spark, small):
+    layout = pp._layers(spark, small, "nationality-test")
+    gold = pp.gold_union(spark, layout).collect()
+    expected = {}
+    for row in gold:
+        expected.setdefault((row.Date, row.nationality), []).append(row.nameoftheuser)
+    found = pp.nationality_counts(spark, small, stored=layout.root).collect()
+    assert {(r.Date, r.nationality): (r.profiles, r.users) for r in found} == {
+        k: (len(v), len(set(v))) for k, v in expected.items()}

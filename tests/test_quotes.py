@@ -236,3 +236,15 @@ def test_gold_state_over_many_micro_batches_equals_batch(spark, odd):
     batch = q.window_max_price(silver)
     assert len(commits) >= 6
     assert gold.exceptAll(batch).count() == 0 and batch.exceptAll(gold).count() == 0
+
+
+def test_live_board_equals_the_newest_silver_rows(spark, small):
+    order = ["confluent_timestamp", "Indian_Market_Price", "Market_Price_Change", "Market_ChangePercent", "Company_Name"]
+    newest = {}
+    for row in pq.silver_batch(spark, small).collect():
+        rank = [(row[c] is not None, row[c]) if row[c] is not None else (False,) for c in order]
+        if row.Symbol not in newest or rank > newest[row.Symbol][0]:
+            newest[row.Symbol] = rank, tuple(row[c] for c in q.BOARD_COLUMNS)
+    board = pq.live_board(spark, small, tables="board_test")
+    assert sorted(map(tuple, board.collect()), key=repr) == sorted((v for _, v in newest.values()), key=repr)
+    assert spark.table("board_test_silver").count() == pq.silver_batch(spark, small).count()
