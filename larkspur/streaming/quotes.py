@@ -61,21 +61,15 @@ def start_bronze(messages: DataFrame, layout: QuoteLayout, table: str | None = N
                          table=table, available_now=available_now, interval=interval)
 
 
-def silver_stream(spark: SparkSession, layout: QuoteLayout, partitions: int | None = None) -> DataFrame:
-    """Silver rows parsed from the stored bronze folder, as a stream.
-
-    ``partitions`` spreads each micro-batch over that many tasks before the
-    JSON parsing, for sources whose batches arrive in few large files.
-    """
-    bronze = file_stream(spark, layout.bronze, BRONZE_SCHEMA, fmt=layout.fmt)
-    return quote_silver(bronze.repartition(partitions) if partitions else bronze)
+def silver_stream(spark: SparkSession, layout: QuoteLayout) -> DataFrame:
+    """Silver rows parsed from the stored bronze folder, as a stream; messages are parsed where they are read."""
+    return quote_silver(file_stream(spark, layout.bronze, BRONZE_SCHEMA, fmt=layout.fmt))
 
 
 def start_silver(spark: SparkSession, layout: QuoteLayout, table: str | None = None,
-                 available_now: bool = True, interval: str | None = None,
-                 partitions: int | None = None) -> StreamingQuery:
+                 available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Parses stored bronze into the silver folder, with its own checkpoint."""
-    return append_stream(silver_stream(spark, layout, partitions), layout.silver, layout.checkpoint("silver"),
+    return append_stream(silver_stream(spark, layout), layout.silver, layout.checkpoint("silver"),
                          fmt=layout.fmt, table=table, available_now=available_now, interval=interval)
 
 
@@ -101,25 +95,20 @@ def start_board(spark: SparkSession, layout: QuoteLayout, available_now: bool =
                            available_now=available_now, interval=interval)
 
 
-def run_layers(spark: SparkSession, messages: Callable[[], DataFrame], layout: QuoteLayout,
-               partitions: int | None = None) -> None:
+def run_layers(spark: SparkSession, messages: Callable[[], DataFrame], layout: QuoteLayout) -> None:
     """Runs bronze, silver and gold to the end of the available input, in order.
 
     ``messages`` builds the topic stream; calling this again after more
     messages arrived resumes every layer from its checkpoint.
     """
     run_to_end(start_bronze(messages(), layout))
-    run_to_end(start_silver(spark, layout, partitions=partitions))
+    run_to_end(start_silver(spark, layout))
     run_to_end(start_gold(spark, layout))
 
 
 def single_job(messages: DataFrame, name: str, size: str = "1 minute", sink: str = "memory",
-               interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
-    """The whole flow as one query with no stored layer; result to memory or console.
-
-    ``partitions`` spreads each micro-batch before parsing (see ``silver_stream``).
-    """
-    messages = messages.repartition(partitions) if partitions else messages
+               interval: str | None = None) -> StreamingQuery:
+    """The whole flow as one query with no stored layer; result to memory or console."""
     silver = quote_silver(decode_messages(messages, time_name="timestamp"), ts_col="timestamp")
     gold = window_max_price(silver, size, ts_col="timestamp")
     if sink == "memory":
