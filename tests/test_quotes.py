@@ -248,3 +248,20 @@ def test_live_board_equals_the_newest_silver_rows(spark, small):
     board = pq.live_board(spark, small, tables="board_test")
     assert sorted(map(tuple, board.collect()), key=repr) == sorted((v for _, v in newest.values()), key=repr)
     assert spark.table("board_test_silver").count() == pq.silver_batch(spark, small).count()
+
+
+def test_live_board_runs_on_until_stopped(spark, small):
+    before = {s.id for s in spark.streams.active}
+    pq.live_board(spark, small, tables="board_live", interval="1 second")
+    running = [s for s in spark.streams.active if s.id not in before]
+    try:
+        assert len(running) == 3
+        for _ in running:  # each pass takes the input at least one layer further
+            for stream in running:
+                stream.processAllAvailable()
+    finally:
+        for stream in running:
+            stream.stop()
+    spark.catalog.refreshTable("board_live_board")
+    expected = q.latest_quotes(pq.silver_batch(spark, small)).collect()
+    assert sorted(map(tuple, spark.table("board_live_board").collect()), key=repr) == sorted(map(tuple, expected), key=repr)
