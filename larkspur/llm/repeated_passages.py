@@ -8,14 +8,20 @@ stretch of text.  Hashes that occur once in the corpus drop out, and with them m
 text.  A stretch equal to an earlier one goes as a whole; this takes only a hash of its
 bytes.  The bytes themselves are fetched for distinct stretches that may share strings,
 and these are searched, shard by shard, with a suffix array.
+
+A phrase in many documents can bring more distinct stretches under one hash than a task
+can sort.  The strings of such a crowded hash are filed again one by one, each under a hash
+of all its bytes, so equal strings still meet while the others spread over all shards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +32,21 @@ from larkspur.session import fresh_dir
 LENGTH = 100
 GRAM = 40  # a multiple of 8; longer ones are shared by chance less often, but make more stretches
 SHARD_ROWS = 30_000
+CROWDED = 10_000  # distinct stretches under one hash that are still searched in one shard
 _BASE = np.uint64(0x9FB21C651E98DF25)
 _BACK = np.uint64(pow(0x9FB21C651E98DF25, -1, 1 << 64))
-_LISTED = "doc_id long, text_key long, copied boolean, hashes array<long>, starts array<int>, ends array<int>"
+_LISTED = "doc_id long, text_key long, copied boolean, crowded boolean, hashes array<long>, starts array<int>, ends array<int>"
 _STRETCH = "hash long, doc_id long, text_key long, start int, bytes binary"
 
 
+def _contents(data: np.ndarray, first: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each range."""
+    powers = np.cumprod(np.full(len(data), _BASE, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * powers)])
+    del powers
+    return mixed((sums[ends] - sums[first]) * np.cumprod(np.full(len(data), _BACK, np.uint64))[first])
+
+
 def stretches(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings whose first gram with the least hash is the same.
 
@@ -60,20 +75,28 @@ def stretches(texts: pa.Array) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new & inside)
     ends = np.flatnonzero(inside & np.append(new[1:] | ~inside[1:], True)) + 1
     ends += LENGTH - 1
-    powers = np.cumprod(np.full(len(data), _BASE, np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * powers)])
-    del powers
-    content = mixed((sums[ends] - sums[first]) * np.cumprod(np.full(len(data), _BACK, np.uint64))[first])
     begin = at[owner[first]]
-    return least[first], owner[first], first - begin, ends - begin, content
+    return least[first], owner[first], first - begin, ends - begin, _contents(data, first, ends)
+
+
+def _single_strings(piece: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Every string of the listed stretches as a stretch of its own, under the hash of its bytes."""
+    data, at = text_bytes(flat_strings(piece["text"]))
+    starts, ends = (piece[c].flatten().to_numpy().astype(np.int64) for c in ("starts", "ends"))
+    count = ends - starts - LENGTH + 1
+    owner = np.repeat(np.repeat(np.arange(piece.num_rows), pc.list_value_length(piece["starts"]).to_numpy()), count)
+    start = np.repeat(starts - np.cumsum(count) + count, count) + np.arange(count.sum())
+    first = at[owner] + start
+    content = _contents(data, first, first + LENGTH)
+    return content, owner, start, start + LENGTH, content
 
 
-def _filed(docs: DataFrame, fragments: int) -> DataFrame:
-    """All stretches, packed by fragment of the hash range: documents, stretches in each, and what describes these."""
+def _filed(docs: DataFrame, fragments: int, find: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]) -> DataFrame:
+    """What ``find`` gives, packed by fragment of the hash range: documents, stretches in each, and what describes these."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            hashes, owner, start, end, content = stretches(flat_strings(piece["text"]))
+            hashes, owner, start, end, content = find(piece)
             fragment = ((hashes >> np.uint64(32)) % np.uint64(fragments)).astype(np.int64)
             order = np.argsort(fragment, kind="stable")
             cuts = np.searchsorted(fragment[order], np.arange(fragments + 1))
@@ -91,13 +114,15 @@ def _filed(docs: DataFrame, fragments: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*rows), kinds)], names=names)
 
     names = ["fragment", "ids", "keys", "each", "hashes", "starts", "ends", "contents"]
-    return in_small_batches(docs).mapInArrow(run, "fragment int, " + ", ".join(f"{n} binary" for n in names[1:]))
+    packed = in_small_batches(docs).mapInArrow(run, "fragment int, " + ", ".join(f"{n} binary" for n in names[1:]))
+    return packed.repartition(fragments, "fragment").sortWithinPartitions("fragment")
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated(batches: Iterator[pa.RecordBatch], crowded: int) -> Iterator[pa.RecordBatch]:
     """By document, the stretches that copy an earlier one, and those to be searched.
 
-    To be searched is the first of each kind of equal stretches, if its hash has several kinds.
+    To be searched is the first of each kind of equal stretches, if its hash has several
+    kinds; with more than ``crowded`` kinds they are marked.
     """
     for group in key_groups(batches, ["fragment"]):
         joined = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
@@ -117,7 +142,10 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Repeated rows have their stretches in the same places; those are no copies of each other.
         leader = at[np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))]
         same_place = (ids[row[at]] == ids[row[leader]]) & (starts[at] == starts[leader])
-        for copied, chosen in ((True, at[~same_place]), (False, at[same_place & (kinds > 1)])):
+        searched = same_place & (kinds > 1)
+        for copied, many, chosen in (
+            (True, False, at[~same_place]), (False, False, at[searched & (kinds <= crowded)]), (False, True, at[searched & (kinds > crowded)]),
+        ):
             chosen = np.sort(chosen)  # back to the order of documents
             start = np.flatnonzero(np.diff(row[chosen], prepend=-1))
             offsets = pa.array(np.append(start, len(chosen)).astype(np.int32))
@@ -125,9 +153,9 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lists = whole, starts[chosen].astype(np.int32), ends[chosen].astype(np.int32)
             of = row[chosen[start]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[of]), pa.array(keys[of]), pa.array(np.full(len(of), copied)),
+                [pa.array(ids[of]), pa.array(keys[of]), pa.array(np.full(len(of), copied)), pa.array(np.full(len(of), many)),
                  *(pa.ListArray.from_arrays(offsets, pa.array(x)) for x in lists)],
-                names=["doc_id", "text_key", "copied", "hashes", "starts", "ends"])
+                names=["doc_id", "text_key", "copied", "crowded", "hashes", "starts", "ends"])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,33 +185,51 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array((at + place[last] + LENGTH).astype(np.int32))], names=["doc_id", "text_key", "start", "end"])
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """Ranges of bytes to remove: doc_id, text_key, and lists of starts and ends; they may overlap."""
+def _by_document(listed: DataFrame) -> DataFrame:
+    """One row per document with all its listed stretches."""
+    return listed.groupBy("doc_id", "text_key").agg(
+        *[F.flatten(F.collect_list(c)).alias(c) for c in ("hashes", "starts", "ends")]).hint("merge")  # grows with the corpus
+
+
+def listed_stretches(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
+    """Stretches that copy an earlier one, and those to be searched, of which no hash has more than ``crowded`` kinds."""
     spark = docs.sparkSession
     fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    filed = _filed(docs, fragments).repartition(fragments, "fragment").sortWithinPartitions("fragment")
-    folder = fresh_dir(spark, "stretches")
-    filed.mapInArrow(_repeated, _LISTED).write.option("compression", "zstd").parquet(folder)
-    listed = spark.read.schema(_LISTED).parquet(folder)
-    wanted = listed.where("NOT copied").groupBy("doc_id", "text_key").agg(
-        *[F.flatten(F.collect_list(c)).alias(c) for c in ("hashes", "starts", "ends")]).hint("merge")  # grows with the corpus
-    found = docs.join(wanted, ["doc_id", "text_key"]).mapInArrow(_cut_out, _STRETCH)
+
+    def stored(filed: DataFrame) -> DataFrame:
+        folder = fresh_dir(spark, "stretches")
+        filed.mapInArrow(partial(_repeated, crowded=crowded), _LISTED).write.option("compression", "zstd").parquet(folder)
+        return spark.read.schema(_LISTED).parquet(folder)
+
+    listed = stored(_filed(docs, fragments, lambda piece: stretches(flat_strings(piece["text"]))))
+    full = listed.where("crowded")
+    if full.isEmpty():
+        return listed
+    again = docs.join(_by_document(full), ["doc_id", "text_key"])
+    return listed.where("NOT crowded").union(stored(_filed(again, fragments, _single_strings)))
+
+
+def repeated_ranges(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
+    """Ranges of bytes to remove: doc_id, text_key, and lists of starts and ends; they may overlap."""
+    listed = listed_stretches(docs, crowded)
+    found = docs.join(_by_document(listed.where("NOT copied")), ["doc_id", "text_key"]).mapInArrow(_cut_out, _STRETCH)
     later = found.repartition("hash").sortWithinPartitions("hash").mapInArrow(_later, "doc_id long, text_key long, start int, end int")
     later = later.select("doc_id", "text_key", F.array("start").alias("starts"), F.array("end").alias("ends"))
     return listed.where("copied").select("doc_id", "text_key", "starts", "ends").union(later)
 
 
-def remove_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
+def remove_repeats(docs: DataFrame, keep: list[str], crowded: int = CROWDED) -> DataFrame:
     """The ``keep`` columns of every document, its remaining ``kept`` bytes, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     NULL is the empty text.  Rows with one id and one text are the same document and get
     the same result.  Documents without an id are neither searched nor changed.  An empty
-    table gives an empty result; kept columns named like a result are replaced.
+    table gives an empty result; kept columns named like a result are replaced.  Hashes with
+    more than ``crowded`` distinct stretches are split before the search.
     """
     results = ["kept", "n_bytes", "n_removed", "n_spans"]
     keyed = docs.drop(*results).withColumn("text", F.coalesce("text", F.lit(""))).withColumn("text_key", F.xxhash64("text"))
     searched = keyed.where("doc_id IS NOT NULL").select("doc_id", "text_key", "text")
-    ranges = repeated_ranges(searched).groupBy("doc_id", "text_key").agg(
+    ranges = repeated_ranges(searched, crowded).groupBy("doc_id", "text_key").agg(
         *[F.flatten(F.collect_list(c)).alias(f"_{c}") for c in ("starts", "ends")]).hint("merge")
     kept = [c for c in keep if c not in results]
     sent = keyed.join(ranges, ["doc_id", "text_key"], "left").select(*kept, F.col("text").alias("_text"), "_starts", "_ends")

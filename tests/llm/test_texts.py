@@ -59,7 +59,7 @@ def test_near_duplicates_match_brute_force(docs, empty):
     assert shingle_join.near_duplicates(empty).count() == 0
 
 
-def test_repeated_passages_match_brute_force(docs, empty):
+def _without_repeats(docs):
     seen, expected = set(), {}
     for i, text in _texts(docs):
         data = text.encode()
@@ -69,11 +69,28 @@ def test_repeated_passages_match_brute_force(docs, empty):
                 gone[k : k + 100] = True
             seen.add(data[k : k + 100])
         expected[i] = len(data), int(gone.sum()), np.frombuffer(data, np.uint8)[~gone].tobytes()
+    return expected
+
+
+def test_repeated_passages_match_brute_force(docs, empty):
     found = repeated_passages.remove_repeats(docs, ["doc_id"]).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in found} == expected
+    assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in found} == _without_repeats(docs)
     assert repeated_passages.remove_repeats(empty, ["doc_id"]).count() == 0
 
 
+def test_a_phrase_in_a_third_of_all_documents_is_searched_in_many_shards(spark):
+    phrase = "this phrase of seventy bytes stands in every third document of them all"
+    text = lambda i: f"{_prose(i, 30)} {phrase} {_prose(i % 200 + 900, 30)}" if i % 3 == 0 else _prose(i, 60)
+    docs = spark.createDataFrame([(i, text(i)) for i in range(900)], "doc_id long, text string").repartition(3)
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    listed = repeated_passages.listed_stretches(keyed, 20).where("NOT copied").select(F.explode("hashes").alias("hash"))
+    assert listed.groupBy("hash").count().where("count > 20").count() == 0
+    found = repeated_passages.remove_repeats(docs, ["doc_id"], 20).collect()
+    expected = _without_repeats(docs)
+    assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in found} == expected
+    assert sum(removed for _, removed, _ in expected.values()) > 0
+
+
 def test_suffix_sorter_matches_brute_force_with_a_queue_on_disk():
     draw = random.Random(5)
     for _ in range(60):
