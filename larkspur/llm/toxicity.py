@@ -11,7 +11,10 @@ crossed by a matrix power, so inference only steps through the marked words.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,14 +23,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.fingerprints import text_hashes
 from larkspur.llm.texts import (
-    documents, flat_strings, fold, labelled, shingle_hashes, split_words, spread_sample, with_text_columns,
+    documents, flat_strings, fold, in_small_batches, labelled, pieces, shingle_hashes, split_words, spread_sample, with_text_columns,
 )
+from larkspur.session import fresh_dir
 
 SAMPLE = 8000
 SAMPLE_CHARS = 20_000
 STEM = 5
 SEGMENT = 40
+BATCH = 3000  # kinds of segments in one step of the fit
 FOLDS, HELD_OUT = 5, 0
 SPANS = "array<struct<start:int,end:int,probability:double>>"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -144,64 +150,128 @@ def _cross(rows: np.ndarray, step: np.ndarray, times: np.ndarray) -> np.ndarray:
     return np.maximum((rows @ vectors * power) @ np.linalg.inv(vectors), 1e-300)
 
 
-def beyond_chance(codes: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
-    """The codes whose occurrences lie in toxic texts so often that chance would not give one such code."""
-    inside = np.bincount(codes[toxic], minlength=size)
-    outside = np.bincount(codes[~toxic], minlength=size)
-    share = max(toxic.mean(), 1e-3) if len(toxic) else 1.0
-    rare = inside * np.log(share) + np.log(max(size, 1)) < np.log(0.01)
-    return np.flatnonzero(rare & (inside * (1 - share) > 20 * share * np.maximum(outside, 0.5)))
+def word_counts(sample: DataFrame) -> DataFrame:
+    """How often each word stands ``inside`` and ``outside`` toxic texts.
 
+    Copies would make all their words look toxic, so a word counts once for each pair of
+    neighbours on either side.
+    """
 
-def train(texts: list[str], labels: list[int], steps: int = 150, rate: float = 0.1) -> ToxicChain:
-    """Fit the chain.  Without toxic examples nothing is marked and every score is low.
-
-    Copies would make all their words look toxic, so a word counts once for each pair of neighbours.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            plain, codes, offsets = normal_words(flat_strings(piece["text"]))
+            owner = np.repeat(np.arange(piece.num_rows), np.diff(offsets))
+            toxic = piece["label"].to_numpy(zero_copy_only=False)[owner] == 1
+            padded = np.insert(text_hashes(plain)[codes], offsets, np.uint64(0))
+            around = shingle_hashes(padded, 3)[np.arange(len(codes)) + owner] ^ toxic.astype(np.uint64)
+            around, single = np.unique(around, return_index=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(around.view(np.int64)), plain.take(pa.array(codes[single])), pa.array(toxic[single])], names=["around", "word", "toxic"])
+
+    single = in_small_batches(sample).mapInArrow(run, "around long, word string, toxic boolean").distinct()
+    return single.groupBy("word").agg(F.count_if("toxic").alias("inside"), F.count_if(~F.col("toxic")).alias("outside"))
+
+
+def beyond_chance(counts: DataFrame) -> list[str]:
+    """The words that stand in toxic texts so often that chance would not give one such word."""
+    size, within, without = counts.agg(F.count("*"), F.sum("inside"), F.sum("outside")).first()
+    if not size:
+        return []
+    share = max(within / (within + without), 1e-3)
+    inside = F.col("inside")
+    rare = inside * math.log(share) + math.log(size) < math.log(0.01)
+    often = inside * (1 - share) > 20 * share * F.greatest(F.col("outside").cast("double"), F.lit(0.5))
+    return sorted(r.word for r in counts.where(rare & often).select("word").collect())
+
+
+def segment_kinds(sample: DataFrame, model: ToxicChain) -> DataFrame:
+    """The texts in segments of SEGMENT words: each ``kind`` of segment and how many ``times`` it occurs.
+
+    A kind lists the marked words: place, number among the words and among the stems, and
+    whether the text is toxic, as 32-bit integers.
+    """
+    shared = sample.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            plain, codes, offsets = normal_words(flat_strings(piece["text"]))
+            word, stem = (x[codes] for x in shared.value.features(plain))
+            at = np.flatnonzero((word >= 0) | (stem >= 0))
+            owner = np.searchsorted(offsets, at, side="right") - 1
+            toxic = piece["label"].to_numpy(zero_copy_only=False)[owner] == 1
+            count = -(-np.diff(offsets) // SEGMENT)
+            place = at - offsets[owner]
+            cuts = np.flatnonzero(np.diff((np.cumsum(count) - count)[owner] + place // SEGMENT, prepend=-1))
+            marks = np.stack([place % SEGMENT, word[at], stem[at], toxic], 1).astype("<i4")
+            kinds = Counter(marks[a:b].tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(at))))
+            kinds[b""] = int(count.sum()) - len(cuts)
+            yield pa.RecordBatch.from_arrays([pa.array(list(kinds), pa.binary()), pa.array(list(kinds.values()), pa.int64())], names=["kind", "times"])
+
+    return in_small_batches(sample).mapInArrow(run, "kind binary, times long").groupBy("kind").agg(F.sum("times").alias("times"))
+
+
+def fit(sample: DataFrame) -> ToxicChain:
+    """Fit the chain on rows of (text, label).  Without toxic and clean examples nothing is marked and every score is low.
+
+    Texts are read whole, where they are stored; only marked words, kinds of segments and
+    one number a text are collected.
     """
-    model = ToxicChain()
-    if not any(labels) or all(labels):
+    spark, model = sample.sparkSession, ToxicChain()
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        folder = fresh_dir(spark, name)
+        rows.write.parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    sample = stored(sample.select("text", "label"), "toxic-sample")
+    if sample.select("label").distinct().count() < 2:
         return model
-    batch = flat_strings(pa.array(texts, pa.string()))
-    plain, codes, offsets = normal_words(batch)
-    plain = plain.dictionary_encode()
-    codes = plain.indices.to_numpy()[codes].astype(np.int64)
-    stems = pc.utf8_slice_codeunits(plain.dictionary, 0, STEM).dictionary_encode()
-    stem = stems.indices.to_numpy()[codes].astype(np.int64)
-    toxic = np.repeat(np.asarray(labels, bool), np.diff(offsets))
-    around = shingle_hashes(np.concatenate([codes[-1:], codes, codes[:1]]), 3)
-    single = np.unique(around, return_index=True)[1]
-    words = beyond_chance(codes[single], toxic[single], len(plain.dictionary))
-    marked = beyond_chance(stem[single], toxic[single], len(stems.dictionary))
-    model.words = [w for w in plain.dictionary.take(pa.array(words)).to_pylist() if w]
-    model.stems = [w for w in stems.dictionary.take(pa.array(marked)).to_pylist() if len(w) == STEM]
+    counts = stored(word_counts(sample), "toxic-words")
+    stems = counts.groupBy(F.substring("word", 1, STEM).alias("word")).agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
+    model.words = [w for w in beyond_chance(counts) if w]
+    model.stems = [w for w in beyond_chance(stems) if len(w) == STEM]
     model.weights = np.zeros(len(model.words) + len(model.stems))
-    word, stem_id = (x[codes] for x in model.features(plain.dictionary))
-    truth = ((word >= 0) | (stem_id >= 0)) & toxic
-    _fit_chain(model, word, stem_id, truth, rate, steps)
-    expected = model.read(batch)[3]
-    model.scale = _fit_scale(np.log1p(20 * expected), np.asarray(labels, float))
+    kinds = sorted((bytes(r.kind), r.times) for r in segment_kinds(sample, model).collect())
+    _fit_chain(model, [k for k, _ in kinds if k], np.array([n for k, n in kinds if k], float), sum(n for k, n in kinds if not k))
+    shared = spark.sparkContext.broadcast(model)
+    read = with_text_columns(sample, lambda texts: [pa.array(shared.value.read(texts)[3])], "expected double", ["label"]).collect()
+    model.scale = _fit_scale(np.log1p(20 * np.array([r.expected for r in read])), np.array([r.label for r in read], float))
     return model
 
 
-def _fit_chain(model: ToxicChain, word: np.ndarray, stem: np.ndarray, truth: np.ndarray, rate: float, steps: int) -> None:
-    """Maximise the likelihood of the marked tokens over segments, those with a toxic token and as many others."""
-    n = len(word) // SEGMENT
-    cut = lambda x: x[: n * SEGMENT].reshape(n, SEGMENT)
-    word, stem, truth = cut(word), cut(stem), cut(truth)
-    with_toxic = np.flatnonzero(truth.any(1))[:1500]
-    rows = np.concatenate([with_toxic, np.flatnonzero(~truth.any(1))[: max(len(with_toxic), 100)]])
-    word, stem, truth = word[rows], stem[rows], truth[rows].astype(float)
+def train(texts: list[str], labels: list[int]) -> ToxicChain:
+    """Fit the chain on texts at hand."""
+    return fit(SparkSession.builder.getOrCreate().createDataFrame(list(zip(texts, labels)), "text string, label int"))
+
+
+def _fit_chain(model: ToxicChain, kinds: list[bytes], times: np.ndarray, unmarked: float, rate: float = 0.1, steps: int = 150) -> None:
+    """Maximise the likelihood of the marked tokens over all segments.
+
+    Segments without a toxic token weigh as much together as those with one.  Each step
+    takes a part of the kinds, and each part comes up at least 30 times.
+    """
+    toxic = np.array([k[12] == 1 for k in kinds], bool)
+    clean = times[~toxic].sum() + unmarked
+    share = min(1.0, max(times[toxic].sum(), 100) / max(clean, 1))
+    parts = np.array_split(np.random.default_rng(0).permutation(len(kinds)), max(1, -(-len(kinds) // BATCH)))
     size, split = len(model.weights), len(model.words)
-    index = np.stack([np.where(word >= 0, word, size), np.where(stem >= 0, split + stem, size)], 2)
     moments = [np.zeros(size + 4), np.zeros(size + 4)]
-    previous = np.concatenate([np.zeros((len(truth), 1)), truth[:, :-1]], 1)
-    seen_moves = np.array([((1 - previous) * truth).sum(), (previous * (1 - truth)).sum(), (previous * truth).sum()])
-    for step in range(1, steps + 1):
+    for step in range(1, max(steps, 30 * len(parts)) + 1):
+        part = parts[step % len(parts)]
+        # The last row is a segment without marked words, which every part has its share of.
+        weight = np.append(np.where(toxic[part], 1, share) * times[part], share * unmarked / len(parts))[:, None]
+        place, word, stem, is_toxic = np.frombuffer(b"".join(kinds[i] for i in part), "<i4").reshape(-1, 4).T
+        row = np.repeat(np.arange(len(part)), [len(kinds[i]) // 16 for i in part])
+        index, truth = np.full((len(weight), SEGMENT, 2), size), np.zeros((len(weight), SEGMENT))
+        index[row, place] = np.stack([np.where(word >= 0, word, size), np.where(stem >= 0, split + stem, size)], 1)
+        truth[row, place] = is_toxic
+        previous = np.concatenate([np.zeros((len(truth), 1)), truth[:, :-1]], 1)
+        seen_moves = np.array([(weight * x).sum() for x in ((1 - previous) * truth, previous * (1 - truth), previous * truth)])
         emission = model.chain[0] + np.append(model.weights, 0.0)[index].sum(2)
-        one, moved = _dense_marginals(emission, model.moves())
-        gap = one - truth
+        one, moved = _dense_marginals(emission, model.moves(), weight[:, 0])
+        gap = weight * (one - truth)
         by_feature = sum(np.bincount(index[:, :, k].ravel(), gap.ravel(), size + 1)[:size] for k in (0, 1))
-        gradient = np.concatenate([by_feature, [gap.sum()], moved - seen_moves]) + 0.1 * np.concatenate([model.weights, model.chain])
+        gradient = len(parts) * np.concatenate([by_feature, [gap.sum()], moved - seen_moves]) + 0.1 * np.concatenate([model.weights, model.chain])
         moments[0] = 0.9 * moments[0] + 0.1 * gradient
         moments[1] = 0.99 * moments[1] + 0.01 * gradient**2
         change = rate * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
@@ -209,8 +279,11 @@ def _fit_chain(model: ToxicChain, word: np.ndarray, stem: np.ndarray, truth: np.
         model.chain = model.chain - change[size:]
 
 
-def _dense_marginals(emission: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward word by word: toxic probabilities, and expected moves clean-toxic, toxic-clean, toxic-toxic."""
+def _dense_marginals(emission: np.ndarray, moves: np.ndarray, weight: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward word by word: toxic probabilities, and expected moves clean-toxic, toxic-clean, toxic-toxic.
+
+    Moves count by the ``weight`` of their row.
+    """
     n, length = emission.shape
     factor = np.stack([np.ones_like(emission), np.exp(np.minimum(emission, 50))], 2)
     forward, back = np.zeros((length, n, 2)), np.ones((length, n, 2))
@@ -223,7 +296,7 @@ def _dense_marginals(emission: np.ndarray, moves: np.ndarray) -> tuple[np.ndarra
     one = (both[:, :, 1] / both.sum(2)).T
     before = np.concatenate([np.tile([1.0, 0.0], (1, n, 1)), forward[:-1]])
     pair = before[:, :, :, None] * moves * (factor.transpose(1, 0, 2) * back)[:, :, None, :]
-    pair = (pair / pair.sum((2, 3), keepdims=True)).sum((0, 1))
+    pair = np.tensordot(np.ones(n) if weight is None else weight, (pair / pair.sum((2, 3), keepdims=True)).sum(0), 1)
     return one, np.array([pair[0, 1], pair[1, 0], pair[1, 1]])
 
 
@@ -252,8 +325,8 @@ def score_toxicity(docs: DataFrame, model: ToxicChain) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every stored document; labels of the held-out fold are never learned from."""
     known = labelled(spark, tables_dir, "toxic").where(fold(F.col("doc_id"), FOLDS) != HELD_OUT)
-    sample = spread_sample(known, SAMPLE).select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "label").collect()
-    scored = score_toxicity(documents(spark, tables_dir), train([r.text or "" for r in sample], [r.label for r in sample]))
+    sample = spread_sample(known, SAMPLE).select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "label")
+    scored = score_toxicity(documents(spark, tables_dir), fit(sample))
     return scored.select(
         "doc_id", (fold(F.col("doc_id"), FOLDS) == HELD_OUT).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")

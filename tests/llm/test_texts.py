@@ -200,6 +200,16 @@ def test_toxic_words_are_found_and_located(docs, empty):
     assert toxicity.score_toxicity(empty, toxicity.train([], [])).count() == 0
 
 
+def test_insults_of_late_segments_are_learned(spark):
+    # "grubnik" and "foulard" stand for insults; they are made up for the test.
+    many = [" ".join(f"{_prose(i * 50 + k, 39)} grubnik" for k in range(50)) for i in range(40)]
+    few = [f"{_prose(i + 5000, 30)} foulard {_prose(i + 6000, 30)}" for i in range(60)]
+    model = toxicity.train(many + few + [_prose(i, 400) for i in range(7000, 7400)], [1] * 100 + [0] * 400)
+    text = _prose(77, 30) + " foulard " + _prose(78, 10)
+    spans = model.score(flat_strings(pa.array([text])))[1][0].as_py()
+    assert [text[s["start"] : s["end"]] for s in spans] == ["foulard"]
+
+
 def test_marginals_over_runs_equal_word_by_word():
     model = toxicity.ToxicChain(chain=np.array([-1.0, -0.7, 0.3, 0.9]))
     marked, bonus = np.array([2, 3, 7]), np.array([2.0, -0.5, 3.0])
