@@ -30,7 +30,6 @@ from larkspur.llm.texts import (
 from larkspur.session import fresh_dir
 
 SAMPLE = 8000
-SAMPLE_CHARS = 20_000
 STEM = 5
 SEGMENT = 40
 BATCH = 3000  # kinds of segments in one step of the fit
@@ -325,8 +324,7 @@ def score_toxicity(docs: DataFrame, model: ToxicChain) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every stored document; labels of the held-out fold are never learned from."""
     known = labelled(spark, tables_dir, "toxic").where(fold(F.col("doc_id"), FOLDS) != HELD_OUT)
-    sample = spread_sample(known, SAMPLE).select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "label")
-    scored = score_toxicity(documents(spark, tables_dir), fit(sample))
+    scored = score_toxicity(documents(spark, tables_dir), fit(spread_sample(known, SAMPLE)))
     return scored.select(
         "doc_id", (fold(F.col("doc_id"), FOLDS) == HELD_OUT).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")

@@ -210,6 +210,16 @@ def test_insults_of_late_segments_are_learned(spark):
     assert [text[s["start"] : s["end"]] for s in spans] == ["foulard"]
 
 
+def test_insults_far_into_long_texts_are_learned(spark, tmp_path):
+    # "grubnik" stands for an insult; it is made up for the test.
+    texts = [_prose(i, 4000) + " grubnik " + _prose(i + 100, 20) for i in range(60)] + [_prose(i, 700) for i in range(200, 500)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, int(i < 60)) for i in range(len(texts))]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = toxicity.document_toxicity(spark, str(tmp_path)).where("size(spans) > 0").collect()
+    assert sorted(r.doc_id for r in found) == list(range(60))
+
+
 def test_marginals_over_runs_equal_word_by_word():
     model = toxicity.ToxicChain(chain=np.array([-1.0, -0.7, 0.3, 0.9]))
     marked, bonus = np.array([2, 3, 7]), np.array([2.0, -0.5, 3.0])
