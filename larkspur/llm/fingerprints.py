@@ -25,7 +25,7 @@ from larkspur.llm.texts import documents, flat_strings, in_small_batches, mixed,
 from larkspur.session import fresh_dir
 
 EXACT = 16  # lanes of 64 bits
-LIKE = 512  # lanes of 16 bits
+LIKE = 512  # lanes of 64 bits, of which the written digest takes the lowest 16
 RUN = 3
 _RESULTS = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
@@ -63,12 +63,12 @@ def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     runs, of_line = runs[real], of_line[: len(real)][real]
     sign = np.where(runs >> np.uint64(63), 1.0, -1.0)
     like = np.bincount(of_line * LIKE + (runs % np.uint64(LIKE)).astype(np.int64), sign, n * LIKE)
-    return exact, like.reshape(n, LIKE).astype(np.int64).astype(np.int16)
+    return exact, like.reshape(n, LIKE).astype(np.int64)
 
 
 def as_text(exact: np.ndarray, like: np.ndarray) -> list[str]:
     """Fingerprints written in hexadecimal; the likeness lanes are kept as a digest."""
-    return [e.tobytes().hex() + hashlib.blake2b(v.tobytes(), digest_size=8).hexdigest() for e, v in zip(exact, like)]
+    return [e.tobytes().hex() + hashlib.blake2b(v.tobytes(), digest_size=8).hexdigest() for e, v in zip(exact, like.astype(np.int16))]
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:

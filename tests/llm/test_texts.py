@@ -176,6 +176,11 @@ def test_fingerprints_add_up_and_follow_edits(docs, empty):
     assert fingerprints.fingerprint_documents(empty).count() == 0
 
 
+def test_likeness_of_very_long_repetitive_texts():
+    long = flat_strings(pa.array(["tock " * 40_000, _prose(5, 50)]))
+    assert fingerprints.compare(long)[4][0].as_py() > 0.9
+
+
 def test_language_learns_and_handles_odd_texts(docs, empty):
     draw = random.Random(3)
     make = lambda letters: " ".join("".join(draw.choices(letters, k=5)) for _ in range(40))
