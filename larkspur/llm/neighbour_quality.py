@@ -21,7 +21,6 @@ from larkspur.llm.texts import (
 )
 
 SAMPLE = 4000
-SAMPLE_CHARS = 20_000
 DIMENSIONS = 32
 NEIGHBOURS = 15
 WORD_WEIGHT = 4  # three word terms stand beside a thousand pairs
@@ -96,11 +95,16 @@ class Neighbours:
 
 
 def train(texts: list[str], labels: list[int]) -> Neighbours:
-    """Fit the latent space on labelled texts.  With no text at all every score is 0.5."""
-    if not texts:
-        width = _KINDS * _KINDS + _WORD_TERMS
+    """Fit the latent space on labelled texts at hand."""
+    return fit([terms(flat_strings(pa.array(texts[i : i + 500], pa.string()))) for i in range(0, len(texts), 500)], labels)
+
+
+def fit(blocks: list[np.ndarray], labels: list[int]) -> Neighbours:
+    """Fit the latent space on the terms of labelled texts.  With no text at all every score is 0.5."""
+    width = _KINDS * _KINDS + _WORD_TERMS
+    if not blocks:
         return Neighbours(np.zeros((width, 1), np.float32), np.zeros((1, 1), np.float32), np.array([0.5]))
-    rows = np.concatenate([terms(flat_strings(pa.array(texts[i : i + 500], pa.string()))) for i in range(0, len(texts), 500)])
+    rows = np.concatenate(blocks).reshape(-1, width)
     idf = np.log((1 + len(rows)) / (1 + (rows > 0).sum(0)).astype(np.float32)) + 0.2
     weighted = rows * idf
     values, vectors = np.linalg.eigh(weighted.T @ weighted)
@@ -124,8 +128,9 @@ def score_quality(docs: DataFrame, model: Neighbours) -> DataFrame:
 def document_quality_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every stored document; labels of the held-out fold are never learned from."""
     known = labelled(spark, tables_dir, "quality").where(fold(F.col("doc_id"), FOLDS) != HELD_OUT)
-    sample = spread_sample(known, SAMPLE).select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "label").collect()
-    model = train([r.text or "" for r in sample], [r.label for r in sample])
+    described = lambda texts: [pa.array([row.tobytes() for row in terms(texts)], pa.binary())]
+    sample = with_text_columns(spread_sample(known, SAMPLE), described, "terms binary", ["label"]).collect()
+    model = fit([np.frombuffer(r.terms, np.float32) for r in sample], [r.label for r in sample])
     scored = score_quality(documents(spark, tables_dir), model)
     return scored.select(
         "doc_id", (fold(F.col("doc_id"), FOLDS) == HELD_OUT).alias("held_out"), "score",

@@ -244,6 +244,17 @@ def test_neighbours_vote(docs, empty):
     assert neighbour_quality.score_quality(empty, neighbour_quality.train([], [])).count() == 0
 
 
+def test_junk_far_into_long_labelled_texts_counts(spark, tmp_path):
+    # The corrupted words are made up for the test.
+    junk = " ".join(w + "###" for w in _prose(3, 9000).split())
+    texts = [_prose(i, 4000) + junk if i < 60 else _prose(i, 4000) for i in range(120)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, int(i >= 60)) for i in range(len(texts))]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = neighbour_quality.document_quality_votes(spark, str(tmp_path)).collect()
+    assert all((r.score > 0.9) if r.doc_id >= 60 else (r.score < 0.1) for r in found)
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, empty):
     import corpus_pipeline
 
