@@ -33,21 +33,21 @@ BLOCK = 1000
 _COLUMNS = 4096
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: pa.Array, width: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingle hashes in ascending order, and where each text's begin.
 
-    Letters A to Z are lowered.  A text with fewer than WORDS words has one shingle of all
-    its words, one without words has none.
+    Letters A to Z are lowered.  A text with fewer than ``width`` words has one shingle of
+    all its words, one without words has none.
     """
     words, offsets = split_words(pc.ascii_lower(texts))
     coded = words.dictionary_encode()
     codes = text_hashes(coded.dictionary)[coded.indices.to_numpy()]
     size = np.diff(offsets)
     owner = np.repeat(np.arange(len(size)), size)
-    hashes = shingle_hashes(codes, WORDS)
-    inside = owner[: len(hashes)] == owner[WORDS - 1 :][: len(hashes)]
+    hashes = shingle_hashes(codes, width)
+    inside = owner[: len(hashes)] == owner[width - 1 :][: len(hashes)]
     hashes, of = hashes[inside], owner[: len(hashes)][inside]
-    few = np.flatnonzero((size > 0) & (size < WORDS))
+    few = np.flatnonzero((size > 0) & (size < width))
     short = np.array([_whole_hash(codes[offsets[i] : offsets[i + 1]]) for i in few], np.uint64)
     hashes, of = np.concatenate([hashes, short]), np.concatenate([of, few])
     order = np.lexsort((hashes, of))
