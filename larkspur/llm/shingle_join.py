@@ -148,7 +148,7 @@ def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield whole.slice(at, BATCH_ROWS)
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A spanning forest of the links in each pair of blocks."""
     for group in key_groups(batches, ["root", "one", "other"]):
         ids, sizes = group["doc_id"].to_numpy(), group["n"].to_numpy()
@@ -217,7 +217,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     dealt = dealt.select("doc_id", "n", "shingles", "root", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
     dealt = dealt.select("root", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "doc_id", "n", "shingles")
-    links = dealt.repartition("root", "one", "other").sortWithinPartitions("root", "one", "other").mapInArrow(_links, "a long, b long")
+    links = dealt.repartition("root", "one", "other").sortWithinPartitions("root", "one", "other").mapInArrow(block_links, "a long, b long")
     found = components(links)
 
     named = members.join(found, F.col("first") == F.col("node"), "left").groupBy("doc_id").agg(

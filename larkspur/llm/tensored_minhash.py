@@ -8,9 +8,9 @@ with p = s ** JOINED, the chance to miss it is at most 2 * (1 - p) ** HALVES, wh
 1 in 100,000 at a similarity of 0.8 and falls steeply above.
 
 Documents that meet in a table are candidates; links are confirmed on whole shingle sets.
-Not every pair of a table is compared: members are first compared with a few hubs.
-Members found to belong together need no further comparison, and only tables that still
-hold several groups go on with more hubs, until every member has been one.
+Members of a table are first compared with a few hubs; where these connect them all, the
+table is done.  In the others, documents that share too few shingles with the rest are
+ruled out, and what is left is compared in blocks, but for documents known to belong together.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.llm.components import components
-from larkspur.llm.shingle_join import shingle_sets
+from larkspur.llm.shingle_join import block_links, shingle_sets
 from larkspur.llm.texts import documents, flat_strings, in_small_batches, mixed, pieces
 from larkspur.session import fresh_dir
 
@@ -32,10 +32,9 @@ PERCENT = 80
 HALVES = 12
 JOINED = 2
 HUBS = 2
-MORE_HUBS = 16
+BLOCK = 1000
 
 _FACTORS = mixed(np.arange(1, 2 * HALVES * JOINED + 1)) | np.uint64(1)
-_LINKS = "a long, b long"
 
 
 def half_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -137,28 +136,67 @@ def _order(doc_id: str) -> Column:
     return F.pmod(F.xxhash64(F.lit("hub"), doc_id), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
 
+def _through_hubs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows (node, root) for the documents connected by links to the first hubs of their tables."""
+    hub = members.where(_order("doc_id") * F.col("size") < HUBS)
+    hub = hub.select("table", F.col("doc_id").alias("hub"), F.col("n").alias("hub_n"))
+    near = 100 * F.least("n", "hub_n") >= PERCENT * F.greatest("n", "hub_n")
+    pairs = members.join(hub, "table").where((F.col("doc_id") != F.col("hub")) & near).select(
+        F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
+    return components(_stored(_confirmed(pairs, sets), "links-to-hubs"))
+
+
+def _open(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The members, with their root, of those tables that hold documents not yet connected."""
+    rooted = members.join(found.select(F.col("node").alias("doc_id"), "root").hint("merge"), "doc_id", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "doc_id"))
+    several = rooted.groupBy("table").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    return rooted.join(several.select("table").hint("merge"), "table", "left_semi")
+
+
+def _shared_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The documents (doc_id, n, root) with those of their shingles that others of them have too.
+
+    A document that shares too few of its shingles has no partner left and goes.
+    """
+    single = docs.join(sets.hint("merge"), "doc_id").select("doc_id", "n", "root", F.explode("shingles").alias("shingle"))
+    shared = _crowded(single, "shingle").groupBy("doc_id", "n", "root").agg(F.collect_list("shingle").alias("shingles"))
+    return shared.where(100 * F.size("shingles") >= PERCENT * F.col("n"))
+
+
+def _dealt(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each group's documents copied to pairs of blocks, so that any two not yet connected meet.
+
+    The group's largest connected part has blocks of its own, which need not meet each other.
+    """
+    placed = docs.join(groups.select(F.col("node").alias("doc_id"), F.col("root").alias("place")).hint("merge"), "doc_id", "left")
+    placed = placed.withColumn("place", F.coalesce("place", "doc_id"))
+    parts = placed.groupBy("place", "root").agg(F.count("*").alias("docs"))
+    whole = parts.groupBy("place").agg(
+        F.max(F.struct("docs", "root")).alias("main"), F.sum("docs").alias("docs"))
+    whole = whole.where(F.col("docs") > 1).select(
+        "place", F.col("main.root").alias("main"), F.ceil(F.col("main.docs") / BLOCK).cast("int").alias("own"),
+        F.ceil((F.col("docs") - F.col("main.docs")) / BLOCK).cast("int").alias("rest"))
+    placed = placed.join(whole.hint("merge"), "place").where("rest > 0")
+    at = F.xxhash64("doc_id")
+    placed = placed.withColumn("block", F.when(F.col("root") == F.col("main"), F.pmod(at, F.col("own"))).otherwise(
+        F.col("own") + F.pmod(at, F.col("rest"))).cast("int"))
+    others = F.sequence(F.when(F.col("root") == F.col("main"), F.col("own")).otherwise(F.lit(0)), F.col("own") + F.col("rest") - 1)
+    placed = placed.select("doc_id", "n", "shingles", F.col("place").alias("root"), "block", F.explode(others).alias("with"))
+    return placed.select("root", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "doc_id", "n", "shingles")
+
+
 def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Rows (node, root) for the documents that links between members of a table connect."""
-    spark = members.sparkSession
-    found, before, hubs = spark.createDataFrame([], "node long, root long"), 0, HUBS
-    members = members.withColumn("root", F.col("doc_id"))
-    while True:
-        # Members were compared with the first ``before`` hubs of their table already.
-        hub = members.where((_order("doc_id") * F.col("size") >= before) & (_order("doc_id") * F.col("size") < hubs))
-        hub = hub.select("table", F.col("doc_id").alias("hub"), F.col("n").alias("hub_n"), F.col("root").alias("hub_root"))
-        near = 100 * F.least("n", "hub_n") >= PERCENT * F.greatest("n", "hub_n")
-        pairs = members.join(hub, "table").where((F.col("root") != F.col("hub_root")) & near).select(
-            F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
-        links = _stored(_confirmed(pairs, sets), "confirmed-links")
-        found = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
-        left = members.where(F.col("size") > hubs).drop("root").join(
-            found.select(F.col("node").alias("doc_id"), "root").hint("merge"), "doc_id", "left")
-        left = left.withColumn("root", F.coalesce("root", "doc_id"))
-        several = left.groupBy("table").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-        members = _stored(left.join(several.select("table").hint("merge"), "table", "left_semi"), "open-tables")
-        if members.isEmpty():
-            return found
-        before, hubs = hubs, hubs * MORE_HUBS
+    found = _through_hubs(members, sets)
+    members = _stored(_open(members, found), "open-tables")
+    docs = _stored(_shared_sets(members.select("doc_id", "n", "root").distinct(), sets), "open-sets")
+    members = members.join(docs.select("doc_id").hint("merge"), "doc_id", "left_semi")
+    first = members.groupBy("table").agg(F.min("doc_id").alias("b"))
+    groups = components(members.join(first.hint("merge"), "table").select(F.col("doc_id").alias("a"), "b").distinct())
+    keys = ["root", "one", "other"]
+    links = _dealt(docs, groups).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(block_links, "a long, b long")
+    return components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
