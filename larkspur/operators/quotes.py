@@ -76,6 +76,15 @@ BOARD_COLUMNS = ["Symbol", "Company_Name", "Indian_Market_Price", "Market_Price_
 BOARD_SCHEMA = T.StructType([SILVER_SCHEMA[c] for c in BOARD_COLUMNS])
 
 
+# Daily bars as stored: open and close keep their times, so that bars of parts of a day can be merged.
+BARS_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("Symbol", "Date")]
+    + [T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close")]
+    + [T.StructField("quotes", T.LongType())]
+    + [T.StructField(c, T.TimestampType()) for c in ("opened_at", "closed_at")]
+)
+
+
 def decode_messages(messages: DataFrame, time_name: str = "confluent_timestamp") -> DataFrame:
     """Kafka rows -> (value text, broker time); key, topic, partition, offset dropped."""
     return messages.select(F.col("value").cast("string").alias("value"), F.col("timestamp").alias(time_name))
@@ -149,6 +158,26 @@ def window_max_price(
     )
 
 
+def single_bars(silver: DataFrame) -> DataFrame:
+    """Each priced silver row as the bar of a day that holds no other quote."""
+    price = F.col("Indian_Market_Price")
+    return silver.where(price.isNotNull()).select(
+        "Symbol", F.date_format("confluent_timestamp", "yyyy-MM-dd").alias("Date"),
+        *[price.alias(c) for c in ("open", "high", "low", "close")], F.lit(1).cast("long").alias("quotes"),
+        *[F.col("confluent_timestamp").alias(c) for c in ("opened_at", "closed_at")])
+
+
+def merged_bars(bars: DataFrame) -> DataFrame:
+    """One bar per symbol and day; the earliest open and the latest close win, ties going to the higher price."""
+    first = F.min(F.struct("opened_at", (-F.col("open")).alias("price")))
+    last = F.max(F.struct("closed_at", F.col("close").alias("price")))
+    merged = bars.groupBy("Symbol", "Date").agg(
+        first.alias("f"), last.alias("l"), F.max("high").alias("high"), F.min("low").alias("low"), F.sum("quotes").alias("quotes"))
+    return merged.select(
+        "Symbol", "Date", (-F.col("f.price")).alias("open"), "high", "low", F.col("l.price").alias("close"), "quotes",
+        F.col("f.opened_at").alias("opened_at"), F.col("l.closed_at").alias("closed_at"))
+
+
 def latest_quotes(silver: DataFrame) -> DataFrame:
     """The newest silver row of every symbol; ties go to the higher price, change, percent and name.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from larkspur.operators import profiles as p
 from larkspur.session import fresh_dir, pin_utc
-from larkspur.sinks.tables import append_stream, run_to_end
+from larkspur.sinks.tables import append_stream, drain, run_to_end
 from larkspur.sources.files import file_stream, read_layer, spread, table_path
 from larkspur.streaming import profiles as sp
 
@@ -62,8 +62,7 @@ def _layers(spark: SparkSession, tables_dir: str, name: str) -> sp.ProfileLayout
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed responses parsed into the bronze folder by a checkpointed stream; returns bronze.
 
-    Bodies that are JSON objects land (error objects too, without results);
-    the rest go to the quarantine folder.
+    Bodies that are JSON objects land (error objects too, without results).
     """
     pin_utc(spark)
     layout = sp.ProfileLayout(fresh_dir(spark, "profile-bronze"))
@@ -123,6 +122,21 @@ def layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def live_layers(spark: SparkSession, tables_dir: str, root: str | None = None, interval: str | None = None) -> DataFrame:
+    """All profile layers running side by side, with a daily account of what each kept and lost.
+
+    Every layer is stored under ``root`` and follows the one before it; calling again with
+    the same root resumes all of them.  With ``interval`` they run on until stopped (see
+    ``spark.streams.active``); otherwise they are stopped once all landed responses went through.
+    """
+    pin_utc(spark)
+    layout = sp.ProfileLayout(root or fresh_dir(spark, "profile-live"))
+    lookup = lookup_table(spark, tables_dir)
+    responses = responses_stream(spark, table_path(tables_dir, RESPONSES))
+    drain(sp.start_live_layers(spark, responses, lookup, layout, interval), keep_running=interval is not None)
+    return sp.layer_account(spark, layout, lookup)
+
+
 def gold_catalog(spark: SparkSession, tables_dir: str, rows: int = 10, stored: str | None = None) -> DataFrame:
     """Catalog tables over both gold folders and a preview of up to ``rows`` rows of each.
 
@@ -163,7 +177,7 @@ def unparsed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses that give no bronze row, as written to the quarantine folder."""
     pin_utc(spark)
     layout = sp.ProfileLayout(fresh_dir(spark, "profile-quarantine"))
-    run_to_end(sp.start_bronze(responses_stream(spark, table_path(tables_dir, RESPONSES)), layout))
+    run_to_end(sp.start_quarantine(responses_stream(spark, table_path(tables_dir, RESPONSES)), layout))
     quarantined = read_layer(spark, layout.quarantine)
     return quarantined.select(*[F.col(f.name) for f in sp.RESPONSE_COLUMNS.fields])
 

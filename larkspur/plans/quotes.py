@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from larkspur.operators import quotes as q
 from larkspur.session import fresh_dir, pin_utc
-from larkspur.sinks.tables import complete_stream, run_to_end
+from larkspur.sinks.snapshots import read_snapshot
+from larkspur.sinks.tables import complete_stream, drain, run_to_end
 from larkspur.sources.files import read_layer, spread, table_path
 from larkspur.sources.kafka import kafka_stream, landed_messages, landed_messages_stream
 from larkspur.streaming import quotes as sq
@@ -135,6 +136,27 @@ def live_board(spark: SparkSession, tables_dir: str, servers: str | None = None,
     return spark.table(f"{tables}_board")
 
 
+def live_bars(spark: SparkSession, tables_dir: str, root: str | None = None, interval: str | None = None) -> DataFrame:
+    """Each symbol's daily open, high, low and close, kept in a table that can be read while its stream runs.
+
+    Calling again with the same ``root`` resumes every stream.  With ``interval`` they run
+    on until stopped, and ``read_snapshot`` of ``streaming.quotes.bars_table`` gives the
+    bars of the moment.
+    """
+    pin_utc(spark)
+    layout = sq.QuoteLayout(root or fresh_dir(spark, "quote-bars"))
+    run = {"available_now": interval is None, "interval": interval}
+    queries = []
+    for start in (lambda: sq.start_bronze(feed_stream(spark, tables_dir), layout, **run),
+                  lambda: sq.start_silver(spark, layout, **run), lambda: sq.start_bars(spark, layout, **run)):
+        queries.append(start())
+        if interval is None:
+            run_to_end(queries[-1])
+    if interval is not None:
+        drain(queries, keep_running=True)
+    return read_snapshot(spark, sq.bars_table(layout)).drop("opened_at", "closed_at")
+
+
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
 

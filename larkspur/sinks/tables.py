@@ -97,6 +97,22 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def drain(queries: Sequence[StreamingQuery], keep_running: bool = False) -> None:
+    """Waits until streams that follow each other have passed on all there is; upstream ones come first.
+
+    They are stopped then, also after an error, unless they are to go on.
+    """
+    done = False
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        done = True
+    finally:
+        if not (done and keep_running):
+            for query in queries:
+                query.stop()
+
+
 def batch_append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
     """Appends a batch to a folder."""
     writer = df.write.format(fmt).mode("append")

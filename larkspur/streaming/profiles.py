@@ -9,15 +9,17 @@ has its own checkpoint.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from larkspur.functions.quotes import date_string
 from larkspur.operators import profiles as p
-from larkspur.sinks.tables import append_stream, external_table, run_to_end, with_trigger
-from larkspur.sources.files import file_stream
+from larkspur.sinks.tables import append_stream, external_table, run_to_end
+from larkspur.sources.files import file_stream, read_layer
 
 RESPONSE_COLUMNS = T.StructType(
     [
@@ -57,30 +59,24 @@ class ProfileLayout:
 
 def start_bronze(responses: DataFrame, layout: ProfileLayout, available_now: bool = True,
                  interval: str | None = None) -> StreamingQuery:
-    """Parses landed responses into bronze; bodies that are not JSON objects go to quarantine.
+    """Parses landed responses into bronze; see ``start_quarantine`` for bodies that are not JSON objects.
 
-    One stream writes both folders through ``foreachBatch``: each micro-batch
-    is written twice under its batch id, so a replayed batch overwrites its
-    own files instead of adding copies.
+    Spark's file sink commits each micro-batch as a whole, so that a batch repeated after
+    a failure never reaches the streams that follow bronze twice.
     """
+    return append_stream(p.profile_bronze(responses), layout.bronze, layout.checkpoint("bronze"), fmt=layout.fmt,
+                         available_now=available_now, interval=interval)
 
-    def land(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            p.profile_bronze(batch).write.format(layout.fmt).mode("overwrite").save(f"{layout.bronze}/batch={epoch}")
-            p.unparsed_responses(batch).write.format(layout.fmt).mode("overwrite").save(
-                f"{layout.quarantine}/batch={epoch}"
-            )
-        finally:
-            batch.unpersist()
 
-    writer = responses.writeStream.option("checkpointLocation", layout.checkpoint("bronze")).foreachBatch(land)
-    return with_trigger(writer, available_now, interval).start()
+def start_quarantine(responses: DataFrame, layout: ProfileLayout, available_now: bool = True,
+                     interval: str | None = None) -> StreamingQuery:
+    """Keeps the landed responses that give no bronze row, as landed."""
+    return append_stream(p.unparsed_responses(responses), layout.quarantine, layout.checkpoint("quarantine"),
+                         fmt=layout.fmt, available_now=available_now, interval=interval)
 
 
 def bronze_stream(spark: SparkSession, layout: ProfileLayout) -> DataFrame:
-    schema = T.StructType(list(p.BRONZE_SCHEMA.fields) + [T.StructField("batch", T.LongType())])
-    return file_stream(spark, layout.bronze, schema, fmt=layout.fmt).drop("batch")
+    return file_stream(spark, layout.bronze, p.BRONZE_SCHEMA, fmt=layout.fmt)
 
 
 def silver_stream(spark: SparkSession, layout: ProfileLayout, lookup: DataFrame) -> DataFrame:
@@ -108,13 +104,45 @@ def start_gold(spark: SparkSession, layout: ProfileLayout, available_now: bool =
 
 
 def run_layers(spark: SparkSession, responses: DataFrame, lookup: DataFrame, layout: ProfileLayout) -> None:
-    """Runs bronze, silver and both gold streams to the end of the available input."""
+    """Runs bronze, quarantine, silver and both gold streams to the end of the available input."""
     run_to_end(start_bronze(responses, layout))
+    run_to_end(start_quarantine(responses, layout))
     run_to_end(start_silver(spark, layout, lookup))
     for query in start_gold(spark, layout):
         run_to_end(query)
 
 
+def start_live_layers(spark: SparkSession, responses: DataFrame, lookup: DataFrame, layout: ProfileLayout,
+                      interval: str | None = None) -> list[StreamingQuery]:
+    """All layers at once, each following the stored one before it until stopped; upstream streams come first."""
+    live = {"available_now": False, "interval": interval}
+    return [start_bronze(responses, layout, **live), start_quarantine(responses, layout, **live),
+            start_silver(spark, layout, lookup, **live), *start_gold(spark, layout, **live)]
+
+
+def layer_account(spark: SparkSession, layout: ProfileLayout, lookup: DataFrame) -> DataFrame:
+    """What each stored layer kept and lost, per UTC day on which a response landed.
+
+    A stream commits whole micro-batches, so the account may be taken while the layers
+    run; layers further down then lag behind.
+    """
+    bronze = read_layer(spark, layout.bronze, p.BRONZE_SCHEMA, fmt=layout.fmt)
+    quarantine = read_layer(spark, layout.quarantine, RESPONSE_COLUMNS, fmt=layout.fmt)
+    users = F.greatest(F.coalesce(F.size("results"), F.lit(0)), F.lit(0))
+    counted = [
+        bronze.select(date_string("curr_timestamp").alias("Date"), F.lit("parsed").alias("what"), users.alias("users")),
+        quarantine.select(date_string("fetched_at").alias("Date"), F.lit("unparsed").alias("what"), F.lit(0).alias("users")),
+        p.join_drops(bronze, lookup).select(date_string("curr_timestamp").alias("Date"), F.lit("dropped").alias("what"), F.lit(0).alias("users")),
+        *[read_gold(spark, layout, table).select("Date", F.lit(table).alias("what"), F.lit(0).alias("users"))
+          for table in (p.GOLD_AVAILABLE, p.GOLD_NOT_AVAILABLE)],
+    ]
+    count = lambda *names: F.count_if(F.col("what").isin(*names))
+    return reduce(DataFrame.unionByName, counted).groupBy("Date").agg(
+        count("parsed", "unparsed").alias("responses"), count("unparsed").alias("unparsed"),
+        F.sum("users").cast("long").alias("users"), count("dropped").alias("dropped"),
+        count(p.GOLD_AVAILABLE).alias("available"), count(p.GOLD_NOT_AVAILABLE).alias("not_available"))
+
+
 def register_gold_tables(spark: SparkSession, layout: ProfileLayout, prefix: str) -> dict[str, str]:
     """Catalog tables over both gold folders; returns gold table -> catalog name."""
     names = {}

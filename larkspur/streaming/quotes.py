@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larkspur.operators.quotes import (
+    BARS_SCHEMA,
     BRONZE_SCHEMA,
     SILVER_SCHEMA,
     decode_messages,
     latest_quotes,
+    merged_bars,
     quote_silver,
+    single_bars,
     window_max_price,
 )
+from larkspur.sinks.snapshots import PartedTable, merge_stream
 from larkspur.sinks.tables import append_stream, complete_stream, memory_stream, run_to_end
 from larkspur.sources.files import file_stream
 
@@ -95,6 +99,18 @@ def start_board(spark: SparkSession, layout: QuoteLayout, available_now: bool =
                            available_now=available_now, interval=interval)
 
 
+def bars_table(layout: QuoteLayout) -> PartedTable:
+    return PartedTable(f"{layout.root}/bars", BARS_SCHEMA, "Date")
+
+
+def start_bars(spark: SparkSession, layout: QuoteLayout, available_now: bool = True,
+               interval: str | None = None) -> StreamingQuery:
+    """Keeps each symbol's daily open, high, low and close over stored silver, rewriting only days with new quotes."""
+    silver = file_stream(spark, layout.silver, SILVER_SCHEMA, fmt=layout.fmt)
+    return merge_stream(silver, bars_table(layout), single_bars, merged_bars, layout.checkpoint("bars"),
+                        available_now=available_now, interval=interval)
+
+
 def run_layers(spark: SparkSession, messages: Callable[[], DataFrame], layout: QuoteLayout) -> None:
     """Runs bronze, silver and gold to the end of the available input, in order.
 

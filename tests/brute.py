@@ -2,6 +2,7 @@
 
 import ast
 import json
+import os
 
 
 def has_python_literal(obj):
@@ -51,3 +52,11 @@ def rows(df, *cols):
     """Sorted tuples of a DataFrame's rows (or of the given columns)."""
     sel = df.select(*cols) if cols else df
     return sorted((tuple(r) for r in sel.collect()), key=repr)
+
+
+def forget_last_batch(checkpoint):
+    """Leaves a stream as after a failure between storing its last micro-batch and marking it as done."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(os.path.join(commits, name))

@@ -6,10 +6,12 @@ import re
 
 from pyspark.sql import functions as F
 
-from brute import as_long, as_text, parse_object
+from brute import as_long, as_text, forget_last_batch, parse_object
 from larkspur.operators import profiles as p
 from larkspur.plans import profiles as pp
+from larkspur.sinks.tables import drain, run_to_end
 from larkspur.sources.files import table_path
+from larkspur.streaming import profiles as sp
 
 T0 = dt.datetime(2026, 3, 2, 8, 30, 5)
 
@@ -185,3 +187,49 @@ def test_nationality_counts_add_up_over_stored_gold(spark, small):
     found = pp.nationality_counts(spark, small, stored=layout.root).collect()
     assert {(r.Date, r.nationality): (r.profiles, r.users) for r in found} == {
         k: (len(v), len(set(v))) for k, v in expected.items()}
+
+
+def _equal(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_repeated_bronze_batch_reaches_silver_once(spark, small, tmp_path):
+    layout = sp.ProfileLayout(str(tmp_path / "layers"))
+    responses = pp.responses_stream(spark, table_path(small, "profile_responses"))
+    lookup = pp.lookup_table(spark, small)
+    run_to_end(sp.start_bronze(responses, layout))
+    run_to_end(sp.start_silver(spark, layout, lookup))
+    for name in ("bronze", "silver"):
+        forget_last_batch(layout.checkpoint(name))
+    sp.run_layers(spark, responses, lookup, layout)
+    silver = spark.read.schema(p.SILVER_SCHEMA).parquet(layout.silver).drop("Silver_timestamp")
+    batch = p.join_lookup(p.flatten_profiles(pp.bronze_batch(spark, small)), lookup).drop("Silver_timestamp")
+    assert _equal(silver, batch)
+
+
+def test_live_layers_account_for_every_response_that_lands_while_they_run(spark, small, tmp_path):
+    tables, root = str(tmp_path / "tables"), str(tmp_path / "live")
+    responses = spark.read.parquet(table_path(small, "profile_responses"))
+    spark.read.parquet(table_path(small, "user_lookup")).write.parquet(table_path(tables, "user_lookup"))
+    halves = responses.randomSplit([0.5, 0.5], seed=1)
+    landing = table_path(tables, "profile_responses")
+    halves[0].write.parquet(landing)
+    before = set(q.id for q in spark.streams.active)
+    pp.live_layers(spark, tables, root=root, interval="1 second")
+    running = [q for q in spark.streams.active if q.id not in before]
+    assert len(running) == 5
+    halves[1].write.mode("append").parquet(landing)
+    drain(running)
+    found = {r.Date: r.asDict() for r in pp.live_layers(spark, tables, root=root).collect()}
+    day = F.date_format("fetched_at", "yyyy-MM-dd").alias("Date")
+    counts = lambda frame: {r.Date: r["count"] for r in frame.groupBy("Date").count().collect()}
+    gold = pp.gold_split(spark, small)
+    assert {d: r["responses"] for d, r in found.items()} == counts(responses.select(day))
+    for column, frame in {
+        "unparsed": pp.unparsed_responses(spark, small).select(day),
+        "dropped": pp.join_drops(spark, small).select(F.date_format("curr_timestamp", "yyyy-MM-dd").alias("Date")),
+        "available": gold.where("gold_table = 'available'"), "not_available": gold.where("gold_table = 'not_available'"),
+    }.items():
+        assert {d: r[column] for d, r in found.items() if r[column]} == counts(frame)
+    elements = pp.bronze_batch(spark, small).select(F.explode("results")).count()
+    assert sum(r["users"] for r in found.values()) == elements
