@@ -5,7 +5,7 @@ cut off, or hold a Python ``None``.  Spark's ``from_json`` accepts single
 quotes and, with partial results, keeps the fields parsed before an error.
 That is right for a field of the wrong type (a price written as text becomes
 NULL, the record is kept) but wrong for broken syntax, where the record must
-be dropped.  ``parse_object`` tells the two apart.
+be dropped.  It also ignores whatever follows the first object.
 """
 
 from __future__ import annotations
@@ -14,37 +14,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-_OBJECT_PROBE = T.MapType(T.StringType(), T.StringType())
 
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """The text's fields under ``schema`` if it is one JSON object and nothing else, otherwise NULL.
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one syntactically valid JSON object."""
-    return F.from_json(text, _OBJECT_PROBE).isNotNull()
-
-
-def parse_with_corrupt(text: Column, schema: T.StructType) -> Column:
-    """Parses ``text`` under ``schema`` plus a ``_corrupt_record`` field.
-
-    Wrong-typed fields are NULL; ``_corrupt_record`` holds the text whenever
-    the parser met any problem, of syntax or of type.
-    """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-    return F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT})
-
-
-def object_flag(text: Column, parsed: Column) -> Column:
-    """True only for text that is one JSON object, given its parsed struct.
-
-    Pass ``parsed`` as a column that was already selected, so the main parse
-    is not repeated.  The second, schema-free parse runs only on rows the
-    first parse flagged, so clean input is parsed once.
+    Wrong-typed fields are NULL.  The text is parsed once, as the only element of a list:
+    broken syntax or further text breaks the list, a second object makes it longer.
     """
-    return (
-        F.when(text.isNull(), F.lit(False))
-        .when(parsed.getField(CORRUPT).isNull(), parsed.isNotNull())
-        .otherwise(is_json_object(text))
-    )
+    listed = F.from_json(F.concat(F.lit('{"v":['), text, F.lit("]}")), T.StructType([T.StructField("v", T.ArrayType(schema))]))["v"]
+    return F.get(F.get(F.filter(F.array(listed), lambda found: F.size(found) == 1), F.lit(0)), F.lit(0))
 
 
 def rows_if(condition: Column, *columns: Column) -> Column:

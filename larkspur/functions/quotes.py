@@ -48,13 +48,18 @@ def window_end_label(window: Column | str) -> Column:
     return F.date_format(_col(window).getField("end"), WINDOW_LABEL_FORMAT)
 
 
+def finite(number: Column) -> Column:
+    """The number, or NULL for NaN and the infinities, which text may spell out."""
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
+
+
 def clean_number(text: Column | str) -> Column:
     """Removes every comma and reads the rest as a double; bad text is NULL.
 
     Handles Indian digit grouping ("1,23,456.75") and signed changes
     ("+3.50"); placeholders such as "N/A" or "-" give NULL.
     """
-    return F.translate(F.trim(_col(text)), ",", "").try_cast("double")
+    return finite(F.translate(F.trim(_col(text)), ",", "").try_cast("double"))
 
 
 def strip_parens(text: Column | str) -> Column:

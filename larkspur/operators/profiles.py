@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larkspur.functions.json import object_flag, parse_with_corrupt, rows_if
+from larkspur.functions.json import parse_object, rows_if
 from larkspur.functions.quotes import date_string, time_string
 from larkspur.functions.text import letters_only
 
@@ -87,8 +87,8 @@ GOLD_NOT_AVAILABLE = "not_available"
 
 
 def _parse(responses: DataFrame) -> DataFrame:
-    first = responses.select("*", parse_with_corrupt(F.col("body"), RESPONSE_SCHEMA).alias("_r"))
-    return first.select("*", object_flag(F.col("body"), F.col("_r")).alias("_is_object"))
+    first = responses.select("*", parse_object(F.col("body"), RESPONSE_SCHEMA).alias("_r"))
+    return first.select("*", F.col("_r").isNotNull().alias("_is_object"))
 
 
 def profile_bronze(responses: DataFrame) -> DataFrame:

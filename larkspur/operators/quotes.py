@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larkspur.functions.json import object_flag, parse_with_corrupt, rows_if
+from larkspur.functions.json import parse_object, rows_if
 from larkspur.functions.quotes import (
     company_name,
     date_string,
+    finite,
     ticker_symbol,
     time_string,
     window_end_label,
@@ -91,13 +92,13 @@ def decode_messages(messages: DataFrame, time_name: str = "confluent_timestamp")
 
 
 def _parsed(bronze: DataFrame, ts_col: str, keep: Iterable[str] = ()) -> DataFrame:
-    first = bronze.select(*keep, F.col("value"), F.col(ts_col), parse_with_corrupt(F.col("value"), QUOTE_SCHEMA).alias("_q"))
+    first = bronze.select(*keep, F.col("value"), F.col(ts_col), parse_object(F.col("value"), QUOTE_SCHEMA).alias("_q"))
     return first.select(
         *keep,
         F.col("value"),
         F.col(ts_col),
         F.col("_q"),
-        object_flag(F.col("value"), F.col("_q")).alias("_is_object"),
+        F.col("_q").isNotNull().alias("_is_object"),
     )
 
 
@@ -114,7 +115,7 @@ def quote_silver(bronze: DataFrame, ts_col: str = "confluent_timestamp") -> Data
     parsed = _parsed(bronze, ts_col)
     exploded = parsed.select(
         F.col("_q.stock_name").alias("_name"),
-        F.col("_q.Indian_Market_Price").alias("Indian_Market_Price"),
+        finite(F.col("_q.Indian_Market_Price")).alias("Indian_Market_Price"),
         F.explode(F.when(F.col("_is_object"), F.col("_q.market_details"))).alias("_d"),
         F.col(ts_col),
     )
@@ -122,7 +123,7 @@ def quote_silver(bronze: DataFrame, ts_col: str = "confluent_timestamp") -> Data
         company_name("_name").alias("Company_Name"),
         ticker_symbol("_name").alias("Symbol"),
         F.col("Indian_Market_Price"),
-        F.col("_d.marketchange").alias("Market_Price_Change"),
+        finite(F.col("_d.marketchange")).alias("Market_Price_Change"),
         F.col("_d.marketchangepercent").alias("Market_ChangePercent"),
         F.col(ts_col),
         date_string(ts_col).alias("Date"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from larkspur.functions.json import rows_if
 from larkspur.functions.quotes import ticker_symbol
 from larkspur.operators.pages import quote_fields
 from larkspur.operators.producer import publish_landing, quote_messages, rank_within, round_key
@@ -31,7 +32,7 @@ def _quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields of pages that give a quote (a non-empty name), with the fetch time."""
     pages = spread(spark.read.parquet(table_path(tables_dir, PAGES)))
     fields = quote_fields(pages, keep=("page_id", "url", "fetched_at"))
-    return fields.where(F.col("stock_name").isNotNull() & (F.col("stock_name") != ""))
+    return fields.select(rows_if(F.col("stock_name") != "", *[F.col(c) for c in fields.columns]))
 
 
 def page_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Column functions: name splitting, number cleaning, text cleaning, durations."""
 
+import html
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from larkspur.functions.json import parse_object
 from larkspur.functions.quotes import clean_number, company_name, strip_parens, ticker_symbol, window_end_label
-from larkspur.functions.text import html_text, letters_only
+from larkspur.functions.text import html_text, html_unescape, letters_only
 from larkspur.operators.rules import duration_sql
 
 
@@ -62,3 +66,23 @@ def test_window_label_has_no_year(spark):
 def test_duration(spark, text, seconds):
     got = spark.createDataFrame([(text,)], "t string").select(F.expr(duration_sql("t"))).first()[0]
     assert got == seconds
+
+
+def test_entities_decode_as_in_html(spark):
+    texts = ["a &amp; b", "&lt;x&gt;", "&amp", "&ampx &notit; &notin; &copy2", "&#65;&#x42;&#X43 z", "&#8377;", "&#x1F600;!", "plain",
+             "&#150;&#0;&#xD800;&#99999999999;", "&nbsp;x\xa0", "& &; &foo; &#; &#x;", "&eacute;&ThickSpace;&bne;", "", "&&amp;&"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", html_unescape("t").alias("u")).collect()
+    assert {r.t: r.u for r in rows} == {t: html.unescape(t).replace("\xa0", " ") for t in texts}
+
+
+def test_only_one_whole_object_parses(spark):
+    schema = T.StructType([T.StructField("a", T.DoubleType()), T.StructField("b", T.ArrayType(T.LongType()))])
+    good = {'{"a": 1.5, "b": [2]}': (1.5, [2]), "{'a': 1.5}": (1.5, None), ' {"a": "N/A", "b": [3]}\n': (None, [3]), "{}": (None, None)}
+    bad = ['{"a": 1} tail', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1},', '{"a": 1}]', '{"a": 1, "b": [', '{"a": None}', "", "null", "3", "[]", None]
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string").select("t", parse_object(F.col("t"), schema).alias("p")).collect()
+    assert {r.t: r.p and tuple(r.p) for r in rows} == good | dict.fromkeys(bad)
+
+
+@pytest.mark.parametrize("text", ["NaN", "Infinity", "-Infinity", "-", ""])
+def test_a_number_that_is_none_is_null(spark, text):
+    assert one(spark, clean_number, text) is None

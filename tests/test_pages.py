@@ -3,6 +3,7 @@
 import json
 from html.parser import HTMLParser
 
+import pytest
 from pyspark.sql import functions as F
 
 from larkspur.operators.pages import quote_fields
@@ -157,3 +158,17 @@ def test_fields_stay_inside_the_header(spark):
     inner = "<div><h1>Caf&eacute; &#8211; A&#x27;s</h1></div><fin-streamer>1,5</fin-streamer>"
     page = f'<div data-id="quote-header-info"><h1>No</h1></div><div id="quote-header-info">{inner}</div>{after}'
     assert _one_page(spark, page)[:2] == ("Café – A's", 15.0)
+
+
+@pytest.mark.parametrize("tag", [
+    "<div id=quote-header-info>", '<DIV class="a > b" ID="quote-header-info">', "<div\n id = 'quote-header-info' hidden>"])
+def test_the_header_is_found_however_its_id_is_written(spark, tag):
+    page = f"{tag}<h1>Acme (A.X)</h1><fin-streamer>7</fin-streamer></div><h1>Decoy</h1>"
+    assert _one_page(spark, page)[:2] == ("Acme (A.X)", 7.0)
+
+
+def test_text_that_only_mentions_the_header_is_no_header(spark):
+    inside = '<div id="quote-header-info"><h1>No</h1><fin-streamer>1</fin-streamer></div>'
+    decoys = f"""<!-- {inside} --><script>var q = '{inside}';</script><p title='x id="quote-header-info"'>id="quote-header-info"</p><h1>No</h1>"""
+    assert _one_page(spark, decoys) == (None,) * 4
+    assert _one_page(spark, decoys + inside.replace("No", "Yes (Y.X)").replace("1</fin", "2</fin"))[:2] == ("Yes (Y.X)", 2.0)

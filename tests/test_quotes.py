@@ -53,6 +53,12 @@ def test_details_and_types(spark):
     assert (r.Company_Name, r.Symbol) == (None, None)
 
 
+def test_prices_spelled_as_no_number_are_null(spark):
+    msg = '{"stock_name": "Acme (ACM.X)", "Indian_Market_Price": "%s", "market_details": [{"marketchange": "%s"}]}'
+    rows = _silver(spark, [msg % (t, t) for t in ("NaN", "Infinity", "-Infinity")])
+    assert [(r.Indian_Market_Price, r.Market_Price_Change) for r in rows] == [(None, None)] * 3
+
+
 def test_window_boundaries_and_late_row(spark):
     msg = '{{"stock_name": "Acme Ltd (ACM.X)", "Indian_Market_Price": {p}, "market_details": [{{"marketchange": 0}}]}}'
     quotes = [("10:00:00", 100.5), ("10:00:59.999", 101.25), ("10:01:00", 99.0), ("10:00:30", 105.0)]
