@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from larkspur.llm.texts import documents, encode_by_word, gathered, with_text_columns
 
 SPACE = "▁"
-MEMO_WORDS = 300_000
+#: Words and pairs of pieces remembered in each Python process, at about 300 bytes each.
+MEMO_WORDS, MEMO_PAIRS = 150_000, 250_000
 UNKNOWN_COST = 1e6
 _SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -50,6 +51,8 @@ class PieceTransducer:
         self.merges = all(float(s).is_integer() for s in self.score.values())
         #: Texts can be cut before ▁ if no piece has one after another character.
         self.cuts = not any(SPACE in name.lstrip(SPACE) for name in self.arcs)
+        #: By piece, so that it has no more entries than the vocabulary and the characters without a piece.
+        self.growth: dict[str, tuple | None] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.memo: dict[str, np.ndarray] = {}
         self.bytes = self._output_bytes()
@@ -60,46 +63,96 @@ class PieceTransducer:
         text = lambda i: b"" if i in self.special else self.names[i].replace(SPACE, " ").encode()
         return [np.frombuffer(values.get(i, text(i)), np.uint8) for i in range(len(self.names))]
 
-    def merged(self, text: str) -> list[str]:
-        """The pieces of a short text by merging the best-scored neighbours, leftmost first."""
-        parts = list(text)
-        while True:
+    def edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]] | None:
+        """How the first and the last part of a piece grow while its characters are merged.
+
+        Each part comes with the cost of the merge that makes it grow.  Pieces that merging
+        never makes have none.
+        """
+        parts, first, last = list(piece), [], []
+        while len(parts) > 1:
             found = [(-self.score[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.score]
             if not found:
-                return parts
-            i = min(found)[1]
+                return None
+            cost, i = min(found)
+            if i == 0:
+                first.append((parts[0], cost))
+            if i == len(parts) - 2:
+                last.append((parts[-1], cost))
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-
-    def stands(self, before: str, after: str) -> bool:
-        """Whether the arc from one piece to the next has a finite weight; an empty ``before`` is the start."""
-        key = before, after
-        known = self.pairs.get(key)
-        if known is None:
-            known = self.pairs[key] = self.merged(before + after) == ([before, after] if before else [after])
-        return known
+        return [*first, (piece, np.inf)], [*last, (piece, np.inf)]
+
+    def grown(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]] | None:
+        if piece not in self.growth:
+            self.growth[piece] = self.edges(piece)
+        return self.growth[piece]
+
+    def _stands(self, before: str, after: str) -> bool:
+        """Whether the arc from one piece to the next has a finite weight; an empty ``before`` is the start.
+
+        It has if, at no time while both grow, merging their neighbouring parts is cheaper
+        than what makes either part grow next; of equal merges the left one comes first.
+        """
+        one, other = before and self.grown(before), self.grown(after)
+        if other is None or one is None:
+            return False
+        if not before:
+            return True
+        i = j = 0
+        while True:
+            (left, left_next), (right, right_next) = one[1][i], other[0][j]
+            score = self.score.get(left + right)
+            if score is not None and -score < left_next and -score <= right_next:
+                return False
+            if left_next == right_next == np.inf:
+                return True
+            if left_next <= right_next:
+                i += 1
+            else:
+                j += 1
 
     def shortest_path(self, text: str) -> list[str]:
         """The least-weight path through the lattice of a normalised text, as its pieces."""
+        return self._finite_path(text) if self.merges else self._best_path(text)
+
+    def _finite_path(self, text: str) -> list[str]:
+        """The one path of finite weight, found by taking the longest piece and stepping back where no arc goes on.
+
+        Only one finite path leads to any place, so a place once left is never tried again.
+        """
+        n, arcs, longest, pairs = len(text), self.arcs, self.longest, self.pairs
+        path, dead, at, most = [""], set(), 0, longest
+        while at < n:
+            before = path[-1]
+            for end in range(min(n, at + most), at, -1):
+                piece = text[at:end]
+                if piece in arcs:
+                    stands = pairs.get((before, piece))
+                    if stands is None:
+                        stands = pairs[before, piece] = self._stands(before, piece)
+                else:
+                    stands = end == at + 1
+                if stands and end not in dead:
+                    path.append(piece)
+                    at, most = end, longest
+                    break
+            else:
+                dead.add(at)
+                most = len(path[-1]) - 1
+                at -= len(path.pop())
+        return path[1:]
+
+    def _best_path(self, text: str) -> list[str]:
         n, arcs, longest = len(text), self.arcs, self.longest
         weight, last = [0.0] + [np.inf] * n, [""] * (n + 1)
         for end in range(1, n + 1):
             for start in range(max(0, end - longest), end):
                 piece = text[start:end]
-                if piece in arcs:
-                    if not self.merges:
-                        total = weight[start] - self.score[piece]
-                    elif self.stands(last[start], piece):
-                        total = 0.0
-                    else:
-                        continue
-                elif end - start == 1:
-                    total = weight[start] + (0.0 if self.merges else UNKNOWN_COST)
-                else:
+                if piece not in arcs and end - start > 1:
                     continue
+                total = weight[start] + (-self.score[piece] if piece in arcs else UNKNOWN_COST)
                 if total < weight[end]:
                     weight[end], last[end] = total, piece
-                    if self.merges:
-                        break  # no other path into this place is finite
         path, end = [], n
         while end:
             path.append(last[end])
@@ -119,7 +172,9 @@ class PieceTransducer:
     def _words(self, words: list[str]) -> list[np.ndarray]:
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
-        if len(self.pairs) > 4 * MEMO_WORDS:
+        if len(self.growth) > 2 * len(self.names):
+            self.growth.clear()
+        if len(self.pairs) > MEMO_PAIRS:
             self.pairs.clear()
         memo = self.memo
         for word in words:

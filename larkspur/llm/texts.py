@@ -65,6 +65,8 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
             end = max(start + 1, int(np.searchsorted(size, done + PIECE_BYTES, side="right")))
             yield batch.slice(start, end - start)
             start = end
+    # Python processes wait for further tasks; what this one no longer needs goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def with_text_columns(
@@ -115,6 +117,8 @@ def key_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str], least: in
             start, count = end, count + end - start
     if held:
         yield pa.Table.from_batches(held)
+    held = []
+    pa.default_memory_pool().release_unused()
 
 
 def flat_strings(texts: pa.Array) -> pa.Array:
