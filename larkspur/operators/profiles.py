@@ -187,6 +187,23 @@ def join_drops(bronze: DataFrame, lookup: DataFrame) -> DataFrame:
     return unmatched.select("curr_timestamp", "seed", "username", "nameoftheuser")
 
 
+def lookup_as_of(bronze: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each user with the lookup attributes that were valid when the response landed.
+
+    Of the rows listed for the name by that date the latest counts, ties going to the
+    greater tier, then region; a row without a date is older than any other.  All rows of
+    a name are put in one list first, so that a name listed often still gives one row per user.
+    """
+    version = F.struct("listed_since", "account_tier", "region_code")
+    listed = lookup.where("username <> ''").groupBy("username").agg(F.collect_set(version).alias("versions"))
+    names = raw_usernames(bronze).select("curr_timestamp", "seed", "nameoftheuser").where(_matchable())
+    valid = lambda v: v["listed_since"].isNull() | (v["listed_since"] <= F.to_date("curr_timestamp"))
+    found = names.join(listed, names["nameoftheuser"] == listed["username"]).withColumn(
+        "v", F.array_max(F.filter("versions", valid)))
+    return found.where(F.col("v").isNotNull()).select(
+        F.col("curr_timestamp").alias("fetched_at"), "seed", "nameoftheuser", "v.account_tier", "v.region_code", "v.listed_since")
+
+
 def username_merges(bronze: DataFrame) -> DataFrame:
     """Cleaned names held by two or more distinct raw names (cleaning merged users)."""
     names = raw_usernames(bronze).where(F.col("nameoftheuser").isNotNull())

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from larkspur.functions.json import parse_object, rows_if
 from larkspur.functions.quotes import (
@@ -86,6 +87,16 @@ BARS_SCHEMA = T.StructType(
 )
 
 
+ACCOUNT_SCHEMA = T.StructType(
+    [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()), T.StructField("Date", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in ("messages", "unparsed", "quotes")]
+)
+OFFSETS_SCHEMA = T.StructType(
+    [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()), T.StructField("lo", T.LongType()),
+     T.StructField("hi", T.LongType()), T.StructField("Date", T.StringType()), T.StructField("part", T.StringType())]
+)
+
+
 def decode_messages(messages: DataFrame, time_name: str = "confluent_timestamp") -> DataFrame:
     """Kafka rows -> (value text, broker time); key, topic, partition, offset dropped."""
     return messages.select(F.col("value").cast("string").alias("value"), F.col("timestamp").alias(time_name))
@@ -189,6 +200,72 @@ def latest_quotes(silver: DataFrame) -> DataFrame:
     return newest.select("Symbol", *[f"_q.{c}" for c in BOARD_COLUMNS[1:]])
 
 
+def newest_before(events: DataFrame, silver: DataFrame, at: str) -> DataFrame:
+    """``events`` with ``feed_price`` and ``feed_time`` of the newest priced quote of their Symbol by the time ``at``.
+
+    Ties go to the higher price; an empty or missing Symbol matches nothing.  Every symbol
+    is cut by day, and only each day's last quote is carried to later days, so that a
+    symbol quoted all the time is worked off by many tasks.
+    """
+    quote = F.struct(F.col("confluent_timestamp").alias("feed_time"), F.col("Indian_Market_Price").alias("feed_price"))
+    quotes = silver.where("Indian_Market_Price IS NOT NULL AND Symbol <> ''").select(
+        "Symbol", F.col("confluent_timestamp").alias("_at"), quote.alias("_quote"), F.lit(None).cast(events.schema).alias("_event"))
+    asked = events.select("Symbol", F.col(at).alias("_at"), F.lit(None).cast(quotes.schema["_quote"].dataType).alias("_quote"),
+                          F.struct(*events.columns).alias("_event"))
+    both = quotes.unionByName(asked).withColumn("_day", F.to_date("_at"))
+    days = both.groupBy("Symbol", "_day").agg(F.max("_quote").alias("_last"))
+    earlier = Window.partitionBy("Symbol").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("Symbol", "_day", F.max("_last").over(earlier).alias("_before"))
+    # At one time quotes come before events, in the order of their price.
+    so_far = Window.partitionBy("Symbol", "_day").orderBy("_at", F.col("_event").isNotNull(), "_quote").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumn("_today", F.last("_quote", ignorenulls=True).over(so_far)).where("_event IS NOT NULL")
+    same = found["Symbol"].eqNullSafe(days["Symbol"]) & found["_day"].eqNullSafe(days["_day"])
+    newest = F.coalesce("_today", "_before")
+    return found.join(days, same, "left").select("_event.*", newest["feed_price"].alias("feed_price"), newest["feed_time"].alias("feed_time"))
+
+
+def message_outcomes(messages: DataFrame) -> DataFrame:
+    """Each message of a topic as the account of a day that holds no other: what it gave, and whether it gave nothing."""
+    parsed = _parsed(messages.select("topic", "partition", F.col("value").cast("string").alias("value"), "timestamp"),
+                     "timestamp", keep=("topic", "partition"))
+    details = F.when(_yields_rows(), F.size("_q.market_details")).otherwise(0).cast("long")
+    counted = parsed.select("topic", "partition", date_string("timestamp").alias("Date"), details.alias("quotes"))
+    return counted.withColumn("messages", F.lit(1).cast("long")).withColumn("unparsed", (F.col("quotes") == 0).cast("long"))
+
+
+def added_outcomes(account: DataFrame) -> DataFrame:
+    return account.groupBy("topic", "partition", "Date").agg(*[F.sum(c).alias(c) for c in ("messages", "unparsed", "quotes")])
+
+
+def single_offsets(messages: DataFrame) -> DataFrame:
+    """Each message as a range of offsets that holds no other, with the day of its first message."""
+    offset = F.col("offset")
+    return messages.select("topic", "partition", offset.alias("lo"), offset.alias("hi"), date_string("timestamp").alias("Date"),
+                           F.concat(F.lit("p"), "partition").alias("part"))
+
+
+def joined_offsets(ranges: DataFrame, block: int = 100_000) -> DataFrame:
+    """Ranges of offsets that touch or overlap put together; first within blocks, so that a busy partition is shared out."""
+    def joined(rows: DataFrame, *keys: str) -> DataFrame:
+        order = Window.partitionBy("topic", "partition", "part", *keys).orderBy("lo", "hi")
+        reach = F.max("hi").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        rows = rows.withColumn("_new", F.coalesce(F.col("lo") > reach + 1, F.lit(True)).cast("int"))
+        rows = rows.withColumn("_n", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        return rows.groupBy("topic", "partition", "part", *keys, "_n").agg(
+            F.min(F.struct("lo", "Date")).alias("_first"), F.max("hi").alias("hi")).select(
+            "topic", "partition", *keys, F.col("_first.lo").alias("lo"), "hi", F.col("_first.Date").alias("Date"), "part")
+
+    return joined(joined(ranges.withColumn("_block", F.floor(F.col("lo") / block)), "_block").drop("_block"))
+
+
+def missing_offsets(ranges: DataFrame) -> DataFrame:
+    """Offsets missing before each range, by the day of the message that follows them."""
+    before = F.lag("hi").over(Window.partitionBy("topic", "partition").orderBy("lo"))
+    gaps = ranges.select("topic", "partition", "Date", F.coalesce(F.col("lo") - before - 1, F.lit(0)).alias("missing"))
+    return gaps.groupBy("topic", "partition", "Date").agg(F.sum("missing").alias("missing"))
+
+
 def time_report(gold: DataFrame) -> DataFrame:
     """Gold rows labelled by window end, ordered by window end then price."""
     return (

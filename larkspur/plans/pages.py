@@ -13,7 +13,7 @@ from larkspur.functions.json import rows_if
 from larkspur.functions.quotes import ticker_symbol
 from larkspur.operators.pages import quote_fields
 from larkspur.operators.producer import publish_landing, quote_messages, rank_within, round_key
-from larkspur.operators.quotes import decode_messages, quote_silver
+from larkspur.operators.quotes import decode_messages, newest_before, quote_silver
 from larkspur.session import fresh_dir, pin_utc
 from larkspur.sources.files import spread, table_path
 from larkspur.sources.kafka import landed_messages
@@ -89,6 +89,14 @@ def producer_keyed(spark: SparkSession, tables_dir: str, servers: str | None = N
     return landed_messages(spark, landing, topic).select("key", "value", "timestamp")
 
 
+def feed_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page with a quote beside the newest quote of its symbol in the topic at that moment."""
+    pin_utc(spark)
+    pages = _quotes(spark, tables_dir).select("page_id", ticker_symbol("stock_name").alias("Symbol"), "fetched_at", F.col("price").alias("page_price"))
+    feed = quote_silver(decode_messages(spread(landed_messages(spark, table_path(tables_dir, "quote_feed"), QUOTE_TOPIC))))
+    return newest_before(pages, feed, "fetched_at").withColumn("difference", F.col("page_price") - F.col("feed_price"))
+
+
 def pages_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages -> JSON messages -> silver rows, checking that producer and parser agree."""
     pin_utc(spark)

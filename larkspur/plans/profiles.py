@@ -189,6 +189,12 @@ def join_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return p.join_drops(bronze_batch(spark, tables_dir), lookup)
 
 
+def lookup_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed user with the lookup attributes valid at the time, one row per user."""
+    pin_utc(spark)
+    return p.lookup_as_of(bronze_batch(spark, tables_dir), lookup_table(spark, tables_dir))
+
+
 def username_merge_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned user names shared by several distinct raw names."""
     pin_utc(spark)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from larkspur.operators import quotes as q
 from larkspur.session import fresh_dir, pin_utc
-from larkspur.sinks.snapshots import read_snapshot
+from larkspur.sinks.snapshots import PartedTable, merge_stream, read_snapshot
 from larkspur.sinks.tables import complete_stream, drain, run_to_end
 from larkspur.sources.files import read_layer, spread, table_path
 from larkspur.sources.kafka import kafka_stream, landed_messages, landed_messages_stream
@@ -157,6 +157,31 @@ def live_bars(spark: SparkSession, tables_dir: str, root: str | None = None, int
     return read_snapshot(spark, sq.bars_table(layout)).drop("opened_at", "closed_at")
 
 
+def topic_account(spark: SparkSession, tables_dir: str, root: str | None = None, interval: str | None = None) -> DataFrame:
+    """What arrived, was lost and gave no quote, per partition and day of the topic.
+
+    Two streams keep the day's counts and the ranges of offsets seen so far; gaps between
+    micro-batches and across restarts show as missing until their messages arrive.  Calling again
+    with the same ``root`` resumes them; with ``interval`` they run on until stopped.
+    """
+    pin_utc(spark)
+    root = root or fresh_dir(spark, "quote-account")
+    counts = PartedTable(f"{root}/counts", q.ACCOUNT_SCHEMA, "Date")
+    offsets = PartedTable(f"{root}/offsets", q.OFFSETS_SCHEMA, "part")
+    run = {"available_now": interval is None, "interval": interval}
+    messages = feed_stream(spark, tables_dir)
+    queries = [merge_stream(messages, counts, q.message_outcomes, q.added_outcomes, f"{root}/_checkpoints/counts", **run),
+               merge_stream(messages, offsets, q.single_offsets, q.joined_offsets, f"{root}/_checkpoints/offsets", **run)]
+    if interval is None:
+        for query in queries:
+            run_to_end(query)
+    else:
+        drain(queries, keep_running=True)
+    lost = q.missing_offsets(read_snapshot(spark, offsets))
+    return read_snapshot(spark, counts).join(lost, ["topic", "partition", "Date"], "left").select(
+        "topic", "partition", "Date", "messages", F.coalesce("missing", F.lit(0)).alias("missing"), "unparsed", "quotes")
+
+
 _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
 

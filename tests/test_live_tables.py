@@ -73,3 +73,24 @@ def test_terminal_health_equals_brute_force(spark, source, request, tmp_path):
         good = [x[2] for x in of["latency_readings"] if x[2] is not None and x[2] == x[2] and x[2] != -1]
         assert r.max_latency == max(good, default=None)
         assert r.avg_latency == (pytest.approx(sum(good) / len(good)) if good else None)
+
+
+@pytest.mark.parametrize("source", ["small", "odd"])
+def test_topic_account_equals_brute_force(spark, source, request, tmp_path):
+    source, folder, root = request.getfixturevalue(source), str(tmp_path / "tables"), str(tmp_path / "account")
+    for first in _halves(spark, source, folder, ["quote_feed"], "offset"):
+        if not first:
+            forget_last_batch(f"{root}/_checkpoints/counts")
+            forget_last_batch(f"{root}/_checkpoints/offsets")
+        found = quote_jobs.topic_account(spark, folder, root=root)
+    wanted, before = {}, {}
+    feed = spark.read.parquet(table_path(source, "quote_feed")).select("topic", "partition", "offset", "timestamp").collect()
+    for r in sorted(feed, key=lambda r: (r.partition, r.offset)):
+        day = wanted.setdefault((r.topic, r.partition, r.timestamp.strftime("%Y-%m-%d")), [0, 0])
+        day[0] += 1
+        day[1] += max(0, r.offset - before.get(r.partition, r.offset - 1) - 1)
+        before[r.partition] = r.offset
+    rows = found.collect()
+    assert {(r.topic, r.partition, r.Date): [r.messages, r.missing] for r in rows} == wanted and len(rows) == len(wanted)
+    assert sum(r.unparsed for r in rows) == quote_jobs.unparsed_messages(spark, source).count()
+    assert sum(r.quotes for r in rows) == quote_jobs.silver_batch(spark, source).count()
