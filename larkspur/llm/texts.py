@@ -18,6 +18,9 @@ PIECE_BYTES = 2 << 20
 #: Rows that Spark hands to a Python worker at once; texts may be long.
 BATCH_ROWS = 1000
 
+#: How finely a sample's share of all rows is told: in steps, each cut again.
+STEPS, FINE_STEPS = 1_000_000, 1 << 40
+
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
     """``docs``, with the session set to hand its rows to Python workers in small batches."""
@@ -49,8 +52,9 @@ def spread_sample(rows: DataFrame, size: int) -> DataFrame:
     total = rows.count()
     if total <= size:
         return rows
-    cutoff = int(size / total * 1_000_000)
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < cutoff)
+    # Two hashes tell a row's place, one coarse and one within its step, so that any table leaves a sample.
+    coarse, fine = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(steps)) for seed, steps in (("sample", STEPS), ("finer", FINE_STEPS)))
+    return rows.where(coarse * FINE_STEPS + fine < size * STEPS * FINE_STEPS // total)
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
