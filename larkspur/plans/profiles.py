@@ -16,6 +16,7 @@ from larkspur.operators import profiles as p
 from larkspur.session import fresh_dir, pin_utc
 from larkspur.sinks.tables import append_stream, drain, run_to_end
 from larkspur.sources.files import file_stream, read_layer, spread, table_path
+from larkspur.streaming import polls
 from larkspur.streaming import profiles as sp
 
 RESPONSES = "profile_responses"
@@ -182,6 +183,24 @@ def unparsed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantined.select(*[F.col(f.name) for f in sp.RESPONSE_COLUMNS.fields])
 
 
+def poll_changes(spark: SparkSession, tables_dir: str, root: str | None = None, interval: str | None = None) -> DataFrame:
+    """Polled responses landed only when the body at their URL changed, with the polls that found it unchanged counted.
+
+    Calling again with the same ``root`` resumes both streams; with ``interval`` they run on until stopped.
+    """
+    pin_utc(spark)
+    layout = polls.PollLayout(root or fresh_dir(spark, "poll-changes"))
+    answers = responses_stream(spark, table_path(tables_dir, RESPONSES))
+    now = {"available_now": interval is None, "interval": interval}
+    queries = [polls.start_bodies(answers, layout, **now), polls.start_answers(answers, layout, **now)]
+    if interval is None:
+        for query in queries:
+            run_to_end(query)
+    else:
+        drain(queries, keep_running=True)
+    return polls.stored_changes(spark, layout)
+
+
 def join_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flattened users that the inner lookup join drops, with the name that failed."""
     pin_utc(spark)
