@@ -26,13 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.llm.repeated_strings import later_strings
-from larkspur.llm.texts import documents, flat_strings, in_small_batches, key_groups, mixed, pieces, text_bytes
+from larkspur.llm.texts import documents, flat_strings, fragments_for, in_small_batches, key_groups, mixed, pieces, text_bytes
 from larkspur.session import fresh_dir
 
 LENGTH = 100
 GRAM = 40  # a multiple of 8; longer ones are shared by chance less often, but make more stretches
 SHARD_ROWS = 30_000
 CROWDED = 10_000  # distinct stretches under one hash that are still searched in one shard
+FRAGMENT_BYTES = 64 << 20  # of text; its stretches take a few times that in a task
 _BASE = np.uint64(0x9FB21C651E98DF25)
 _BACK = np.uint64(pow(0x9FB21C651E98DF25, -1, 1 << 64))
 _LISTED = "doc_id long, text_key long, copied boolean, crowded boolean, hashes array<long>, starts array<int>, ends array<int>"
@@ -115,7 +116,7 @@ def _filed(docs: DataFrame, fragments: int, find: Callable[[pa.RecordBatch], tup
 
     names = ["fragment", "ids", "keys", "each", "hashes", "starts", "ends", "contents"]
     packed = in_small_batches(docs).mapInArrow(run, "fragment int, " + ", ".join(f"{n} binary" for n in names[1:]))
-    return packed.repartition(fragments, "fragment").sortWithinPartitions("fragment")
+    return packed.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fragment").sortWithinPartitions("fragment")
 
 
 def _repeated(batches: Iterator[pa.RecordBatch], crowded: int) -> Iterator[pa.RecordBatch]:
@@ -191,10 +192,13 @@ def _by_document(listed: DataFrame) -> DataFrame:
         *[F.flatten(F.collect_list(c)).alias(c) for c in ("hashes", "starts", "ends")]).hint("merge")  # grows with the corpus
 
 
-def listed_stretches(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
-    """Stretches that copy an earlier one, and those to be searched, of which no hash has more than ``crowded`` kinds."""
+def listed_stretches(docs: DataFrame, crowded: int = CROWDED, fragment_bytes: int = FRAGMENT_BYTES) -> DataFrame:
+    """Stretches that copy an earlier one, and those to be searched, of which no hash has more than ``crowded`` kinds.
+
+    Hashes are dealt to as many fragments as it takes for one to describe about ``fragment_bytes`` of text.
+    """
     spark = docs.sparkSession
-    fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fragments = fragments_for(spark, docs.agg(F.sum(F.octet_length("text"))).first()[0], fragment_bytes)
 
     def stored(filed: DataFrame) -> DataFrame:
         folder = fresh_dir(spark, "stretches")
@@ -209,27 +213,28 @@ def listed_stretches(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     return listed.where("NOT crowded").union(stored(_filed(again, fragments, _single_strings)))
 
 
-def repeated_ranges(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
+def repeated_ranges(docs: DataFrame, crowded: int = CROWDED, fragment_bytes: int = FRAGMENT_BYTES) -> DataFrame:
     """Ranges of bytes to remove: doc_id, text_key, and lists of starts and ends; they may overlap."""
-    listed = listed_stretches(docs, crowded)
+    listed = listed_stretches(docs, crowded, fragment_bytes)
     found = docs.join(_by_document(listed.where("NOT copied")), ["doc_id", "text_key"]).mapInArrow(_cut_out, _STRETCH)
     later = found.repartition("hash").sortWithinPartitions("hash").mapInArrow(_later, "doc_id long, text_key long, start int, end int")
     later = later.select("doc_id", "text_key", F.array("start").alias("starts"), F.array("end").alias("ends"))
     return listed.where("copied").select("doc_id", "text_key", "starts", "ends").union(later)
 
 
-def remove_repeats(docs: DataFrame, keep: list[str], crowded: int = CROWDED) -> DataFrame:
+def remove_repeats(docs: DataFrame, keep: list[str], crowded: int = CROWDED, fragment_bytes: int = FRAGMENT_BYTES) -> DataFrame:
     """The ``keep`` columns of every document, its remaining ``kept`` bytes, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     NULL is the empty text.  Rows with one id and one text are the same document and get
     the same result.  Documents without an id are neither searched nor changed.  An empty
     table gives an empty result; kept columns named like a result are replaced.  Hashes with
-    more than ``crowded`` distinct stretches are split before the search.
+    more than ``crowded`` distinct stretches are split before the search; see ``listed_stretches``
+    for ``fragment_bytes``.
     """
     results = ["kept", "n_bytes", "n_removed", "n_spans"]
     keyed = docs.drop(*results).withColumn("text", F.coalesce("text", F.lit(""))).withColumn("text_key", F.xxhash64("text"))
     searched = keyed.where("doc_id IS NOT NULL").select("doc_id", "text_key", "text")
-    ranges = repeated_ranges(searched, crowded).groupBy("doc_id", "text_key").agg(
+    ranges = repeated_ranges(searched, crowded, fragment_bytes).groupBy("doc_id", "text_key").agg(
         *[F.flatten(F.collect_list(c)).alias(f"_{c}") for c in ("starts", "ends")]).hint("merge")
     kept = [c for c in keep if c not in results]
     sent = keyed.join(ranges, ["doc_id", "text_key"], "left").select(*kept, F.col("text").alias("_text"), "_starts", "_ends")

@@ -5,9 +5,9 @@ document's shingles in its range and finds those that occur in several documents
 shingles of one document alone, by far the most, go no further.  A document whose
 shared shingles over all fragments sum to less than the threshold has no partner.  The
 others are grouped through their rarest shingles (a pair above the threshold must share
-one of them), and within a group the overlaps of all pairs are again counted part by
-part and summed.  Groups of any size are worked off in pairs of blocks, and only a
-spanning forest of the links leaves a task.
+one of them).  Each document is paired with the first holder of such a shingle, the pair's
+overlaps are counted part by part of the order, and summed.  Documents of a group that
+these links leave apart are compared in blocks.
 """
 
 from __future__ import annotations
@@ -20,17 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.blocks import PERCENT, links_in_groups
 from larkspur.llm.components import components
 from larkspur.llm.fingerprints import text_hashes
 from larkspur.llm.texts import (
-    BATCH_ROWS, documents, flat_strings, in_small_batches, key_groups, mixed, pieces, shingle_hashes, split_words,
+    BATCH_ROWS, documents, flat_strings, fragments_for, in_small_batches, key_groups, mixed, pieces, shingle_hashes, split_words,
 )
 from larkspur.session import fresh_dir
 
 WORDS = 5
-PERCENT = 80
-BLOCK = 1000
-_COLUMNS = 4096
+PARTS = 8
+#: Shingles that one fragment holds at most, about; a task needs some 60 bytes for each.
+FRAGMENT_SHINGLES = 4_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -148,44 +149,44 @@ def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield whole.slice(at, BATCH_ROWS)
 
 
-def block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A spanning forest of the links in each pair of blocks."""
-    for group in key_groups(batches, ["root", "one", "other"]):
-        ids, sizes = group["doc_id"].to_numpy(), group["n"].to_numpy()
-        lists = group["shingles"].combine_chunks()
-        count = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
-        owner, kinds = np.repeat(np.arange(len(ids)), count), np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
-        order = np.argsort(kinds, kind="stable")
-        owner, kinds = owner[order], kinds[order]
-        both = np.zeros((len(ids), len(ids)), np.float32)
-        for start in range(0, int(kinds[-1]) + 1 if len(kinds) else 0, _COLUMNS):
-            a, b = np.searchsorted(kinds, [start, start + _COLUMNS])
-            part = np.zeros((len(ids), min(_COLUMNS, int(kinds[-1]) + 1 - start)), np.float32)
-            part[owner[a:b], kinds[a:b] - start] = 1
-            both += part @ part.T
-        linked = 100 * both >= PERCENT * (sizes[:, None] + sizes[None, :] - both)
-        left, pairs = np.ones(len(ids), bool), []
-        for root in range(len(ids)):
-            reached = [root] if left[root] else []
-            left[root] = False
-            while reached:
-                at = reached.pop()
-                new = np.flatnonzero(linked[at] & left)
-                left[new] = False
-                reached += new.tolist()
-                pairs += [(ids[at], ids[i]) for i in new]
-        if pairs:
-            a, b = zip(*pairs)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
-
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's shared shingles, cut at fixed places in the order of all shingles."""
+    for batch in batches:
+        lists = batch["shingles"]
+        shingles = lists.flatten().to_numpy()
+        part = (mixed(shingles) % np.uint64(PARTS)).astype(np.int64)
+        key = np.repeat(np.arange(batch.num_rows), pc.list_value_length(lists).to_numpy(zero_copy_only=False)) * PARTS + part
+        order = np.argsort(key, kind="stable")
+        start = np.flatnonzero(np.diff(key[order], prepend=-1))
+        full = key[order[start]]
+        cut = pa.ListArray.from_arrays(pa.array(np.append(start, len(order)).astype(np.int32)), pa.array(shingles[order]))
+        owner = pa.array(full // PARTS)
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"].take(owner), batch["n"].take(owner), pa.array((full % PARTS).astype(np.int32)), cut],
+            names=["doc_id", "n", "part", "shingles"])
+
+
+def _similar(pairs: DataFrame, whole: DataFrame) -> DataFrame:
+    """The pairs (a, b) that link: their overlaps are counted part by part and summed.
+
+    A document in very many pairs is thereby spread over several tasks.
+    """
+    parts = whole.select("doc_id", "n", "shingles").mapInArrow(_parts, "doc_id long, n long, part int, shingles array<long>")
+    a, b = parts.toDF("a", "n", "part", "one").hint("merge"), parts.toDF("b", "m", "part", "other").hint("merge")
+    overlap = F.size(F.array_intersect("one", "other"))
+    counted = pairs.join(a, "a").join(b, ["b", "part"]).select("a", "b", "n", "m", overlap.alias("both"))
+    counted = counted.groupBy("a", "b", "n", "m").agg(F.sum("both").alias("both"))
+    return counted.where(100 * F.col("both") >= PERCENT * (F.col("n") + F.col("m") - F.col("both"))).select("a", "b")
+
+
+def near_duplicates(docs: DataFrame, fragment_shingles: int = FRAGMENT_SHINGLES) -> DataFrame:
     """One row per document: doc_id, ``n_shingles`` and ``component_id``, the smallest doc_id reachable by links.
 
     Two documents link when their sets' similarity is at least PERCENT.  NULL texts and
     texts without words have no shingles and stay alone.  Documents without an id are
     left alone too, with a NULL component.  Rows with one id count as that one document.
-    An empty table gives an empty result, and other columns are ignored.
+    An empty table gives an empty result, and other columns are ignored.  There are as many
+    fragments as it takes for one to hold about ``fragment_shingles``.
     """
     spark = docs.sparkSession
     store = lambda frame, name: (frame.write.parquet(folder := fresh_dir(spark, name)), spark.read.schema(frame.schema).parquet(folder))[1]
@@ -196,11 +197,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Copies grow with the corpus, so they are never broadcast.
     copies = members.where("doc_id <> first").select("doc_id").distinct().hint("merge")
 
-    fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fragments = fragments_for(spark, sets.agg(F.sum("n")).first()[0], fragment_shingles)
     originals = docs.select("doc_id", "text").where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
-    dealt = _fragment_rows(originals, fragments).repartition(fragments, "fragment").sortWithinPartitions("fragment")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = _fragment_rows(originals, fragments).repartition(tasks, "fragment").sortWithinPartitions("fragment")
     shared = dealt.mapInArrow(_shared(fragments), "bucket int, ids binary, shingles binary, spread binary")
-    shared = shared.repartition(fragments, "bucket").sortWithinPartitions("bucket")
+    shared = shared.repartition(tasks, "bucket").sortWithinPartitions("bucket")
     whole = shared.mapInArrow(_by_document, "doc_id long, shingles array<long>, spread array<int>")
     whole = whole.join(members.where("doc_id = first").select("doc_id", "n"), "doc_id").withColumn("shared", F.size("shingles"))
     whole = store(whole.where(100 * F.col("shared") >= PERCENT * F.col("n")), "possible-duplicates")
@@ -209,16 +211,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rarest = F.slice(F.array_sort(F.arrays_zip("spread", "shingles")), F.lit(1), prefix.cast("int"))
     rare = whole.select("doc_id", F.explode(rarest["shingles"]).alias("shingle"))
     hubs = rare.groupBy("shingle").agg(F.min("doc_id").alias("hub"))
-    groups = components(rare.join(hubs, "shingle").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct())
-
-    placed = groups.select("node", "root").union(groups.select("root", "root").distinct())
-    blocks = placed.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = whole.join(placed.join(blocks, "root"), F.col("doc_id") == F.col("node"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = dealt.select("doc_id", "n", "shingles", "root", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
-    dealt = dealt.select("root", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "doc_id", "n", "shingles")
-    links = dealt.repartition("root", "one", "other").sortWithinPartitions("root", "one", "other").mapInArrow(block_links, "a long, b long")
-    found = components(links)
+    near = store(rare.join(hubs, "shingle").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct(), "hubs")
+
+    # Most groups are connected through one hub for each document; only what is not gets compared in blocks.
+    linked = components(_similar(near.groupBy("a").agg(F.min("b").alias("b")), whole))
+    rooted = whole.join(linked.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left").select(
+        "doc_id", "n", "shingles", F.coalesce("root", "doc_id").alias("root"))
+    links = links_in_groups(rooted, components(near))
+    found = components(linked.toDF("a", "b").union(links))
 
     named = members.join(found, F.col("first") == F.col("node"), "left").groupBy("doc_id").agg(
         F.min(F.coalesce("root", "first")).alias("component_id"))

@@ -22,17 +22,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.blocks import PERCENT, links_in_groups
 from larkspur.llm.components import components
-from larkspur.llm.shingle_join import block_links, shingle_sets
+from larkspur.llm.shingle_join import shingle_sets
 from larkspur.llm.texts import documents, flat_strings, in_small_batches, mixed, pieces
 from larkspur.session import fresh_dir
 
 WORDS = 4
-PERCENT = 80
 HALVES = 12
 JOINED = 2
 HUBS = 2
-BLOCK = 1000
 
 _FACTORS = mixed(np.arange(1, 2 * HALVES * JOINED + 1)) | np.uint64(1)
 
@@ -164,28 +163,6 @@ def _shared_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     return shared.where(100 * F.size("shingles") >= PERCENT * F.col("n"))
 
 
-def _dealt(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each group's documents copied to pairs of blocks, so that any two not yet connected meet.
-
-    The group's largest connected part has blocks of its own, which need not meet each other.
-    """
-    placed = docs.join(groups.select(F.col("node").alias("doc_id"), F.col("root").alias("place")).hint("merge"), "doc_id", "left")
-    placed = placed.withColumn("place", F.coalesce("place", "doc_id"))
-    parts = placed.groupBy("place", "root").agg(F.count("*").alias("docs"))
-    whole = parts.groupBy("place").agg(
-        F.max(F.struct("docs", "root")).alias("main"), F.sum("docs").alias("docs"))
-    whole = whole.where(F.col("docs") > 1).select(
-        "place", F.col("main.root").alias("main"), F.ceil(F.col("main.docs") / BLOCK).cast("int").alias("own"),
-        F.ceil((F.col("docs") - F.col("main.docs")) / BLOCK).cast("int").alias("rest"))
-    placed = placed.join(whole.hint("merge"), "place").where("rest > 0")
-    at = F.xxhash64("doc_id")
-    placed = placed.withColumn("block", F.when(F.col("root") == F.col("main"), F.pmod(at, F.col("own"))).otherwise(
-        F.col("own") + F.pmod(at, F.col("rest"))).cast("int"))
-    others = F.sequence(F.when(F.col("root") == F.col("main"), F.col("own")).otherwise(F.lit(0)), F.col("own") + F.col("rest") - 1)
-    placed = placed.select("doc_id", "n", "shingles", F.col("place").alias("root"), "block", F.explode(others).alias("with"))
-    return placed.select("root", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "doc_id", "n", "shingles")
-
-
 def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Rows (node, root) for the documents that links between members of a table connect."""
     found = _through_hubs(members, sets)
@@ -194,9 +171,7 @@ def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
     members = members.join(docs.select("doc_id").hint("merge"), "doc_id", "left_semi")
     first = members.groupBy("table").agg(F.min("doc_id").alias("b"))
     groups = components(members.join(first.hint("merge"), "table").select(F.col("doc_id").alias("a"), "b").distinct())
-    keys = ["root", "one", "other"]
-    links = _dealt(docs, groups).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(block_links, "a long, b long")
-    return components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
+    return components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links_in_groups(docs, groups)))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

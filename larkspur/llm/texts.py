@@ -125,6 +125,14 @@ def key_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str], least: in
     pa.default_memory_pool().release_unused()
 
 
+def fragments_for(spark: SparkSession, size: int | None, each: int) -> int:
+    """Into how many fragments to cut something of ``size`` so that one holds about ``each``; one for each shuffle task at least.
+
+    A task may get several fragments and handles them one after the other.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(size or 0) // each))
+
+
 def flat_strings(texts: pa.Array) -> pa.Array:
     """The texts without NULLs, in buffers that start at their own first byte."""
     return pa.concat_arrays([pc.fill_null(texts, "").cast(pa.string()), pa.array([], pa.string())])

@@ -43,22 +43,48 @@ def _texts(docs):
     return sorted({(r.doc_id, r.text or "") for r in docs.collect()})
 
 
-def test_near_duplicates_match_brute_force(docs, empty):
+def _groups(docs):
+    """Each document's number of shingles and the smallest document reachable, by comparing all pairs."""
     sets = {}
     for i, text in _texts(docs):
         words = text.encode().lower().split()
         sets[i] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
     root = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    before = None
+    while before != root:
+        before = dict(root)
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    return {i: (len(sets[i]), root[i]) for i in sets}
+
+
+def test_near_duplicates_match_brute_force(docs, empty):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.near_duplicates(docs).collect()}
-    assert got == {i: (len(sets[i]), root[i]) for i in sets}
+    assert got == _groups(docs)
     assert shingle_join.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_in_many_fragments_match_brute_force(spark):
+    """Near copies of one text, a chain whose ends differ, and documents that share only a part."""
+    base, chain = _prose(7, 150).split(), [f"{w}{i}" for i, w in enumerate(_prose(8, 200).split())]
+    texts = []
+    for i in range(150):
+        words = list(base)
+        for at in random.Random(i).sample(range(len(words)), i % 5):
+            words[at] = f"edit{i}"
+        texts.append(" ".join(words))
+    texts += [" ".join(chain[i : i + 100]) for i in range(0, 100, 8)]
+    texts += [" ".join(base[:75]) + " " + _prose(100 + i, 75) for i in range(30)]
+    order = random.Random(3).sample(range(len(texts)), len(texts))
+    docs = spark.createDataFrame(list(zip(order, texts)), "doc_id long, text string").repartition(3)
+    expected = _groups(docs)
+    assert 30 < len({root for _, root in expected.values()}) < 60
+    for size in (shingle_join.FRAGMENT_SHINGLES, 500):
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.near_duplicates(docs, size).collect()}
+        assert got == expected
+
+
 def _without_repeats(docs):
     seen, expected = set(), {}
     for i, text in _texts(docs):
@@ -73,8 +99,9 @@ def _without_repeats(docs):
 
 
 def test_repeated_passages_match_brute_force(docs, empty):
-    found = repeated_passages.remove_repeats(docs, ["doc_id"]).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in found} == _without_repeats(docs)
+    for fragment_bytes in (repeated_passages.FRAGMENT_BYTES, 3000):
+        found = repeated_passages.remove_repeats(docs, ["doc_id"], fragment_bytes=fragment_bytes).collect()
+        assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in found} == _without_repeats(docs)
     assert repeated_passages.remove_repeats(empty, ["doc_id"]).count() == 0
 
 
