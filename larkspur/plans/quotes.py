@@ -82,8 +82,8 @@ def single_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One streaming query from topic to per-minute max, no stored layer, memory sink."""
     pin_utc(spark)
     name = f"quote_minute_max_{uuid.uuid4().hex[:8]}"
-    run_to_end(sq.single_job(feed_stream(spark, tables_dir), name))
-    return spark.table(name).select(F.col("Symbol"), F.col("window"), F.col("max_price"))
+    run_to_end(sq.single_job(feed_stream(spark, tables_dir), name, fresh_dir(spark, "quote-single-job")))
+    return spark.table(f"global_temp.{name}").select(F.col("Symbol"), F.col("window"), F.col("max_price"))
 
 
 def silver_global_view(spark: SparkSession, tables_dir: str) -> DataFrame:

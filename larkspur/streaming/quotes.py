@@ -122,13 +122,13 @@ def run_layers(spark: SparkSession, messages: Callable[[], DataFrame], layout: Q
     run_to_end(start_gold(spark, layout))
 
 
-def single_job(messages: DataFrame, name: str, size: str = "1 minute", sink: str = "memory",
+def single_job(messages: DataFrame, name: str, checkpoint: str, size: str = "1 minute", sink: str = "memory",
                interval: str | None = None) -> StreamingQuery:
-    """The whole flow as one query with no stored layer; result to memory or console."""
+    """The whole flow as one query with no stored layer; result to memory (``global_temp.<name>``) or console."""
     silver = quote_silver(decode_messages(messages, time_name="timestamp"), ts_col="timestamp")
     gold = window_max_price(silver, size, ts_col="timestamp")
     if sink == "memory":
-        return memory_stream(gold, name, available_now=interval is None)
+        return memory_stream(gold, name, checkpoint, available_now=interval is None, interval=interval)
     writer = gold.writeStream.format("console").outputMode("complete").option("truncate", "false")
     return writer.trigger(processingTime=interval).start() if interval else writer.start()
 

@@ -123,6 +123,14 @@ def test_single_job_and_global_view_equal_batch(spark, small):
         assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
+def test_single_job_keeps_its_result_with_the_executors(spark, small):
+    stored = lambda: set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+    before = stored()
+    got = pq.single_job(spark, small)
+    assert stored() - before
+    assert got.count() == pq.gold_batch(spark, small).count()
+
+
 def test_silver_stream_equals_batch(spark, small):
     stored = pq.silver_stream(spark, small)
     batch = pq.silver_batch(spark, small)
