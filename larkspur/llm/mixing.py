@@ -6,7 +6,9 @@ first gives all its documents as often as whole epochs fit into its target.  For
 the rest, each document draws an exponential key divided by its quality weight;
 in the order of the keys, documents are taken until the token budget is met.
 
-Running sums never need a whole source in one task: keys are cut into as many
+Texts are read once, to count words and symbols.  The budget is met at one key of each
+source; it is found from keys and sizes alone, so the documents themselves are never
+shuffled.  Running sums never need a whole source in one task: keys are cut into as many
 buckets as the root of the source's row count, so that totals of buckets and rows
 within a bucket are summed apart.
 """
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.llm.texts import documents
+from larkspur.session import fresh_dir
 
 SHARES = (3, 1, 2)
 MIX = 1.5
@@ -57,6 +60,37 @@ def source_targets(sized: DataFrame, mix: float = MIX, most: float = MOST_EPOCHS
     ).select("_source", "source_size", "_rows", "_mean", "target")
 
 
+def _stored(frame: DataFrame, name: str) -> DataFrame:
+    folder = fresh_dir(frame.sparkSession, name)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def _epochs() -> Column:
+    return F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+
+
+def first_left_out(keyed: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per source (``_of``) the key ``_end`` at which its budget is met, and how many rows with this key still fit (``_fit``).
+
+    Sources that are taken whole have no row.
+    """
+    bucket = F.floor((1 - F.exp(-F.col("_key") * F.col("_mean"))) * F.ceil(F.sqrt("_rows")))
+    rows = keyed.select("_source", "size", "_key").join(targets.withColumnRenamed("_source", "_of"), F.col("_source").eqNullSafe(F.col("_of")))
+    rows = rows.drop("_of").withColumn("_bucket", bucket)
+    earlier = Window.partitionBy("_of").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(F.col("_source").alias("_of"), F.col("_bucket").alias("_at")).agg(F.sum("size").alias("_sum"))
+    totals = totals.withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum")
+    placed = rows.join(totals, rows["_source"].eqNullSafe(totals["_of"]) & (rows["_bucket"] == totals["_at"]))
+    by_key = Window.partitionBy("_source", "_bucket").orderBy("_key")
+    so_far = F.sum("size").over(by_key.rowsBetween(Window.unboundedPreceding, 0))
+    middle = F.col("_before") + so_far - F.col("size") / 2
+    placed = placed.select("_of", "_key", (F.row_number().over(by_key) - F.rank().over(by_key)).alias("_fit"),
+                           (middle > F.col("target") - _epochs() * F.col("source_size")).alias("_out"))
+    return placed.where("_out").groupBy("_of").agg(F.min(F.struct("_key", "_fit")).alias("_least")).select(
+        "_of", F.col("_least._key").alias("_end"), "_least._fit")
+
+
 def mix_sources(docs: DataFrame) -> DataFrame:
     """All rows and columns of ``docs`` plus ``size``, ``source_size``, ``target``, ``times`` and ``taken``.
 
@@ -71,20 +105,23 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     drawn = (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
     sized = docs.drop(*results).withColumn("_source", F.col("source")).withColumn("size", size).withColumn(
         "_weight", cleanliness(F.col("text"), F.col("size"))).withColumn("_key", -F.ln(drawn) / F.col("_weight"))
-    targets = source_targets(sized)
-    same_source = sized["_source"].eqNullSafe(targets["_source"])
-    bucket = F.floor((1 - F.exp(-F.col("_key") * F.col("_mean"))) * F.ceil(F.sqrt("_rows")))
-    rows = sized.join(targets, same_source).drop(targets["_source"]).withColumn("_bucket", bucket)
-    earlier = Window.partitionBy("_of").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
-    totals = rows.groupBy(F.col("_source").alias("_of"), F.col("_bucket").alias("_at")).agg(F.sum("size").alias("_sum"))
-    totals = totals.withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum")
-    placed = rows.join(totals, rows["_source"].eqNullSafe(totals["_of"]) & (rows["_bucket"] == totals["_at"]))
-    within = Window.partitionBy("_source", "_bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    middle = F.col("_before") + F.sum("size").over(within) - F.col("size") / 2
-    chosen = middle <= F.col("target") - epochs * F.col("source_size")
-    mixed = placed.withColumn("times", (epochs + F.when(F.col("size") > 0, chosen.cast("int")).otherwise(0)).cast("int"))
-    mixed = mixed.withColumn("taken", F.col("times") * F.col("size"))
+    sized = _stored(sized, "sized-documents")
+    targets = _stored(source_targets(sized), "source-targets")
+    ends = first_left_out(sized, targets)
+    ends = _stored(targets.join(ends, targets["_source"].eqNullSafe(ends["_of"]), "left").select(
+        targets["_source"].alias("_of"), "source_size", "target", "_end", "_fit"), "source-ends")
+    placed = sized.join(ends, F.col("_source").eqNullSafe(F.col("_of")))
+    chosen = F.coalesce(F.col("_key") < F.col("_end"), F.lit(True))
+    if ends.where("_fit > 0").isEmpty():
+        placed = placed.withColumn("_chosen", chosen)
+    else:
+        # Of repeated rows at the end only some fit.
+        at_end = F.coalesce((F.col("_key") == F.col("_end")) & (F.col("_fit") > 0), F.lit(False))
+        place = F.row_number().over(Window.partitionBy("_source").orderBy("_key"))
+        placed = placed.where(~at_end).withColumn("_chosen", chosen).union(
+            placed.where(at_end).withColumn("_chosen", place <= F.col("_fit")))
+    times = _epochs() + F.when(F.col("size") > 0, F.col("_chosen").cast("int")).otherwise(0)
+    mixed = placed.withColumn("times", times.cast("int")).withColumn("taken", F.col("times") * F.col("size"))
     return mixed.select(*[c for c in docs.columns if c not in results], *results)
 
 

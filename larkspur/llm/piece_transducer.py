@@ -29,6 +29,8 @@ SPACE = "▁"
 #: Words and pairs of pieces remembered in each Python process, at about 300 bytes each.
 MEMO_WORDS, MEMO_PAIRS = 150_000, 250_000
 UNKNOWN_COST = 1e6
+HEAD = 3
+_SHORTER = tuple(range(HEAD - 1, 0, -1))
 _SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -48,6 +50,11 @@ class PieceTransducer:
         self.arcs = {self.names[i]: i for i in range(count) if i not in special}
         self.score = {self.names[i]: model.get_score(i) for i in range(count) if i not in special}
         self.longest = max(map(len, self.arcs), default=1)
+        #: By the first HEAD characters, how long the pieces that begin so are, longest first, then all shorter lengths.
+        lengths: dict[str, set[int]] = {}
+        for name in self.arcs:
+            lengths.setdefault(name[:HEAD], set()).add(len(name))
+        self.lengths = {head: tuple(sorted({*found, *_SHORTER}, reverse=True)) for head, found in lengths.items() if len(head) == HEAD}
         self.merges = all(float(s).is_integer() for s in self.score.values())
         #: Texts can be cut before ▁ if no piece has one after another character.
         self.cuts = not any(SPACE in name.lstrip(SPACE) for name in self.arcs)
@@ -120,11 +127,14 @@ class PieceTransducer:
 
         Only one finite path leads to any place, so a place once left is never tried again.
         """
-        n, arcs, longest, pairs = len(text), self.arcs, self.longest, self.pairs
+        n, arcs, longest, pairs, lengths = len(text), self.arcs, self.longest, self.pairs, self.lengths
         path, dead, at, most = [""], set(), 0, longest
         while at < n:
             before = path[-1]
-            for end in range(min(n, at + most), at, -1):
+            for length in lengths.get(text[at : at + HEAD], _SHORTER):
+                end = at + length
+                if length > most or end > n:
+                    continue
                 piece = text[at:end]
                 if piece in arcs:
                     stands = pairs.get((before, piece))
@@ -160,8 +170,11 @@ class PieceTransducer:
         return path[::-1]
 
     def _ids(self, text: str) -> list[int]:
-        out: list[int] = []
-        for piece in self.shortest_path(text):
+        path, out = self.shortest_path(text), []
+        ids = [self.arcs.get(piece) for piece in path]
+        if None not in ids:
+            return ids
+        for piece in path:
             known = self.arcs.get(piece)
             if known is not None:
                 out.append(known)

@@ -31,7 +31,8 @@ from larkspur.session import fresh_dir
 
 LENGTH = 100
 GRAM = 40  # a multiple of 8; longer ones are shared by chance less often, but make more stretches
-SHARD_ROWS = 30_000
+SHARD_ROWS = 8_000  # stretches sorted at once, about 1 MB; sorting takes some 100 bytes for each of theirs
+HASHED_BYTES = 128 << 10
 CROWDED = 10_000  # distinct stretches under one hash that are still searched in one shard
 FRAGMENT_BYTES = 64 << 20  # of text; its stretches take a few times that in a task
 _BASE = np.uint64(0x9FB21C651E98DF25)
@@ -52,7 +53,17 @@ def stretches(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings whose first gram with the least hash is the same.
 
     Gives each one's hash, text, first byte, last byte and one, and a hash of its bytes.
+    Texts are hashed some at a time, so that what this takes stays in the processor's cache.
     """
+    found, before = [], 0
+    for part in pieces(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text", HASHED_BYTES):
+        hashes, owner, *rest = _stretches(flat_strings(part["text"]))
+        found.append((hashes, owner + before, *rest))
+        before += part.num_rows
+    return tuple(np.concatenate(column) for column in zip(*found)) if found else _stretches(texts)
+
+
+def _stretches(texts: pa.Array) -> tuple[np.ndarray, ...]:
     data, at = text_bytes(texts)
     count = len(data) - LENGTH + 1
     if count <= 0:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -178,6 +179,32 @@ def test_mix_meets_targets(spark, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_mix_takes_each_source_in_the_order_of_its_keys_without_moving_documents(spark):
+    rows = [(i, _prose(i, 5 + i % 40), "en", ("a", None)[i % 2], "x") for i in range(400)]
+    rows += [(1000 + i % 3, _prose(i % 3, 30), "en", "b", "x") for i in range(300)]  # repeated rows share a key
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA).repartition(5))
+    plain = mixing.mix_sources(spark.createDataFrame(rows[:400], SCHEMA).repartition(5))
+    assert "hashpartitioning" not in plain._jdf.queryExecution().executedPlan().toString()
+    found = mixed.collect()
+    assert sorted((r.doc_id, r.text) for r in found) == sorted(r[:2] for r in rows)
+    for source in ("a", "b", None):
+        mine = [r for r in found if r.source == source]
+        assert abs(sum(r.taken for r in mine) - mine[0].target) <= 23, source
+
+
+def test_passages_of_many_texts_are_hashed_in_little_memory():
+    texts = pa.array([_prose(i, 600) for i in range(500)])
+    tracemalloc.start()
+    found = repeated_passages.stretches(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    one_by_one = [repeated_passages.stretches(texts.slice(i, 1)) for i in range(len(texts))]
+    assert np.array_equal(found[1], np.repeat(np.arange(len(texts)), [len(x[0]) for x in one_by_one]))
+    for k in (0, 2, 3, 4):
+        assert np.array_equal(found[k], np.concatenate([x[k] for x in one_by_one]))
+    assert peak < 50 << 20
+
+
 def test_quality_rules(docs, spark, empty):
     clean = [(i, _prose(i, 60), None, None, None) for i in range(200)]
     junk = [(1000 + i, " ".join(w + "%%%" for w in _prose(i, 60).split()), None, None, None) for i in range(20)]
