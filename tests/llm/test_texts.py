@@ -99,6 +99,15 @@ def _without_repeats(docs):
     return expected
 
 
+def test_shared_shingles_are_stored_from_rare_to_common():
+    pack = lambda values, kind: np.array(values, kind).tobytes()
+    batch = pa.RecordBatch.from_pylist([
+        {"bucket": 0, "ids": pack([7, 5, 7], "<i8"), "shingles": pack([1, 2, 3], "<i8"), "spread": pack([9, 2, 4], "<i4")},
+        {"bucket": 0, "ids": pack([5, 7], "<i8"), "shingles": pack([1, 2], "<i8"), "spread": pack([9, 2], "<i4")}])
+    found = pa.Table.from_batches(shingle_join._by_document(iter([batch]))).to_pylist()
+    assert found == [{"doc_id": 5, "shingles": [2, 1]}, {"doc_id": 7, "shingles": [2, 3, 1]}]
+
+
 def test_repeated_passages_match_brute_force(docs, empty):
     for fragment_bytes in (repeated_passages.FRAGMENT_BYTES, 3000):
         found = repeated_passages.remove_repeats(docs, ["doc_id"], fragment_bytes=fragment_bytes).collect()
