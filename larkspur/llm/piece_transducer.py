@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.texts import documents, encode_by_word, gathered, with_text_columns
+from larkspur.llm.texts import chosen, documents, encode_by_word, in_a_row, with_text_columns
 
 SPACE = "▁"
 #: Words and pairs of pieces remembered in each Python process, at about 300 bytes each.
@@ -62,7 +62,7 @@ class PieceTransducer:
         self.growth: dict[str, tuple | None] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.memo: dict[str, np.ndarray] = {}
-        self.bytes = self._output_bytes()
+        self.bytes = in_a_row(self._output_bytes())
 
     def _output_bytes(self) -> list[np.ndarray]:
         """What each id writes when decoding."""
@@ -206,11 +206,11 @@ class PieceTransducer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and how many each text has.  Texts with runs of spaces or ▁ are cut apart."""
         odd = pc.match_substring_regex(texts, f"^ |  |{SPACE}|^$") if self.cuts else pc.is_valid(texts)
-        return encode_by_word(texts, odd.to_numpy(zero_copy_only=False), True, self._words, self._whole)
+        return encode_by_word(texts, odd.to_numpy(zero_copy_only=False), True, lambda words: in_a_row(self._words(words)), lambda whole: in_a_row(self._whole(whole)))
 
     def decode(self, ids: np.ndarray, count: np.ndarray) -> list[str]:
         """The texts again, without the space that the normaliser put before them."""
-        data, total = gathered(self.bytes, ids)
+        data, total = chosen(*self.bytes, ids)
         ends = total[np.concatenate([[0], np.cumsum(count)])]
         raw = data.astype(np.uint8).tobytes()
         texts = (raw[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:]))

@@ -190,7 +190,7 @@ def encode_by_word(
 
     Words are cut at single spaces, and a space stands before each but the first (before
     the first one too with ``prefix_first``).  ``words`` and ``whole`` turn lists of strings
-    into lists of id arrays; the texts marked ``odd`` are encoded by ``whole``.
+    into all their ids in a row and how many each has; the texts marked ``odd`` are encoded by ``whole``.
     """
     parts = pc.split_pattern(pc.if_else(pa.array(odd, pa.bool_()), "", texts), " ")
     first = parts.offsets.to_numpy()[:-1] - parts.offsets[0].as_py()
@@ -205,15 +205,18 @@ def encode_by_word(
     found = words(pc.if_else(pa.array(used % 2 == 1), pc.binary_join_element_wise(" ", plain, ""), plain).to_pylist())
     # An odd text stands here as one empty word; it takes the ids of its whole text instead.
     at = np.flatnonzero(odd)
-    code[first[at]] = len(found) + np.arange(len(at))
-    ids, total = gathered(found + whole(texts.take(pa.array(at)).to_pylist()), code)
+    code[first[at]] = len(found[1]) + np.arange(len(at))
+    ids, total = chosen(*map(np.concatenate, zip(found, whole(texts.take(pa.array(at)).to_pylist()))), code)
     return ids, np.diff(total[np.append(first, len(code))])
 
 
-def gathered(arrays: list[np.ndarray], code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The arrays that ``code`` names, one after the other, and where each begins (with the end as last entry)."""
-    size = np.array([len(a) for a in arrays], np.int64)
-    flat = np.concatenate(arrays) if arrays else np.zeros(0, np.uint32)
+def in_a_row(arrays: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All arrays as one, and the size of each."""
+    return np.concatenate(arrays) if arrays else np.zeros(0, np.uint32), np.array([len(a) for a in arrays], np.int64)
+
+
+def chosen(flat: np.ndarray, size: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of arrays in a row, those that ``code`` names, one after the other, and where each begins (with the end as last entry)."""
     taken = size[code]
     total = np.concatenate([[0], np.cumsum(taken)])
     start = (np.cumsum(size) - size)[code] - total[:-1]

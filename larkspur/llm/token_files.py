@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.texts import documents, encode_by_word, flat_strings, in_small_batches, pieces
+from larkspur.llm.texts import chosen, documents, encode_by_word, flat_strings, in_a_row, in_small_batches, pieces
 from larkspur.session import fresh_dir
 
 END_ID = 2
@@ -46,34 +46,43 @@ class WordwiseTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.memo: dict[str, np.ndarray] = {}
+        #: The place of each word met lately among ``ids``, which has the ids of all of them in a row, and ``size``.
+        self.memo: dict[str, int] = {}
+        self.ids, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
         vocabulary = self.tokenizer.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.spaced[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
 
-    def _whole(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return in_a_row([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)])
 
-    def _remembered(self, words: list[str]) -> list[np.ndarray]:
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
+            self.memo, self.ids, self.size = {}, self.ids[:0], self.size[:0]
         memo = self.memo
-        new = [w for w in words if w not in memo]
-        alone = [w for w in new if not w.startswith(" ") or len(w) == 1]
-        memo.update(zip(alone, self._whole(alone)))
-        spaced = [w for w in new if w.startswith(" ") and len(w) > 1]
-        # Words with their space are encoded many at once and cut apart where an id starts with a space.
-        found: list[np.ndarray] = []
-        for ids in self._whole(["".join(spaced[i : i + 200]) for i in range(0, len(spaced), 200)]):
-            found += np.split(ids, np.flatnonzero(self.spaced[ids])[1:])
-        memo.update(zip(spaced, found))
-        return [memo[w] for w in words]
+        if new := [w for w in words if w not in memo]:
+            ids, size = self._new(new)
+            memo.update(zip(new, range(len(memo), len(memo) + len(new))))
+            self.ids, self.size = np.concatenate([self.ids, ids]), np.concatenate([self.size, size])
+        ids, total = chosen(self.ids, self.size, np.fromiter(map(memo.__getitem__, words), np.int64, len(words)))
+        return ids, np.diff(total)
+
+    def _new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        spaced = np.array([w.startswith(" ") and len(w) > 1 for w in words], bool)
+        ids, size = self._whole([w for w, s in zip(words, spaced) if not s])
+        # Words with their space are encoded many at once; each begins where an id starts with a space.
+        together = [w for w, s in zip(words, spaced) if s]
+        more = self._whole(["".join(together[i : i + 200]) for i in range(0, len(together), 200)])[0]
+        sizes = np.diff(np.flatnonzero(self.spaced[more]), append=len(more)) if together else np.zeros(0, np.int64)
+        place = np.where(spaced, len(size) + np.cumsum(spaced), np.cumsum(~spaced)) - 1
+        ids, total = chosen(np.concatenate([ids, more]), np.concatenate([size, sizes]), place)
+        return ids, np.diff(total)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and how many each text has."""
         odd = pc.match_substring_regex(texts, r"[\s\pZ\x{85}\x{0B}\x{1C}-\x{1F}] ").to_numpy(zero_copy_only=False)
-        return encode_by_word(texts, odd, False, self._remembered, self._whole)
+        return encode_by_word(texts, odd, False, self._words, self._whole)
 
 
 _loaded: dict[str, WordwiseTokenizer] = {}

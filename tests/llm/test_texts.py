@@ -160,6 +160,17 @@ def test_token_archive_round_trip(spark, docs, empty, tmp_path):
     assert token_files.read_archive(spark, f"{tmp_path}/b", token_files.checksum, "crc long").count() == 0
 
 
+def test_words_met_before_are_kept_as_ids_in_a_row(monkeypatch):
+    monkeypatch.setattr(token_files, "MEMO_WORDS", 12)
+    encoder = token_files.WordwiseTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for seed in range(8):
+        texts = [_prose(seed, 6), "", "a", "two  spaces", _prose(seed, 3) + " " + WORDS[seed] * 2]
+        ids, count = encoder.encode(pa.array(texts))
+        whole = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert ids.tolist() == sum(whole, []) and count.tolist() == [len(w) for w in whole]
+        assert len(encoder.size) == len(encoder.memo) < 30 and encoder.size.sum() == len(encoder.ids)
+
+
 def test_code_lengths_are_optimal_and_limited():
     counts = np.array([1, 1, 2, 3, 5, 8, 13, 21, 34, 55])
     assert (counts * token_files.code_lengths(counts, 16)).sum() == 363
