@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from larkspur.llm.texts import chosen, documents, encode_by_word, in_a_row, with_text_columns
 
 SPACE = "▁"
-#: Words and pairs of pieces remembered in each Python process, at about 300 bytes each.
-MEMO_WORDS, MEMO_PAIRS = 150_000, 250_000
+#: Words remembered in each of two generations, and pairs of pieces, in each Python process, at about 300 bytes each.
+MEMO_WORDS, MEMO_PAIRS = 75_000, 250_000
 UNKNOWN_COST = 1e6
 HEAD = 3
 _SHORTER = tuple(range(HEAD - 1, 0, -1))
@@ -61,7 +61,9 @@ class PieceTransducer:
         #: By piece, so that it has no more entries than the vocabulary and the characters without a piece.
         self.growth: dict[str, tuple | None] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
+        #: Words met lately, and those met before them, which are dropped unless they are met again.
         self.memo: dict[str, np.ndarray] = {}
+        self.older: dict[str, np.ndarray] = {}
         self.bytes = in_a_row(self._output_bytes())
 
     def _output_bytes(self) -> list[np.ndarray]:
@@ -171,7 +173,7 @@ class PieceTransducer:
 
     def _ids(self, text: str) -> list[int]:
         path, out = self.shortest_path(text), []
-        ids = [self.arcs.get(piece) for piece in path]
+        ids = list(map(self.arcs.get, path))
         if None not in ids:
             return ids
         for piece in path:
@@ -184,15 +186,16 @@ class PieceTransducer:
 
     def _words(self, words: list[str]) -> list[np.ndarray]:
         if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
+            self.older, self.memo = self.memo, {}
         if len(self.growth) > 2 * len(self.names):
             self.growth.clear()
         if len(self.pairs) > MEMO_PAIRS:
             self.pairs.clear()
-        memo = self.memo
+        memo, older = self.memo, self.older
         for word in words:
             if word not in memo:
-                memo[word] = np.array(self._ids(word.replace(" ", SPACE)), np.int32)
+                known = older.pop(word, None)
+                memo[word] = np.array(self._ids(word.replace(" ", SPACE)), np.int32) if known is None else known
         return [memo[w] for w in words]
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:

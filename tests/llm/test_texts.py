@@ -189,6 +189,16 @@ def test_pieces_equal_the_library_and_decode_back(docs, empty):
     assert piece_transducer.with_pieces(empty, model, ["doc_id"]).count() == 0
 
 
+def test_words_that_come_again_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(piece_transducer, "MEMO_WORDS", 5)
+    transducer = piece_transducer.PieceTransducer(piece_transducer.default_model())
+    encoded, ids = [], transducer._ids
+    monkeypatch.setattr(transducer, "_ids", lambda word: encoded.append(word) or ids(word))
+    for i in range(0, len(WORDS) - 3, 3):
+        transducer.encode(pa.array(["again and " + " ".join(WORDS[i : i + 3])]))
+    assert len(encoded) == len(set(encoded)) and len(transducer.memo) + len(transducer.older) < 20
+
+
 def test_mix_meets_targets(spark, empty):
     rows = [(i, _prose(i, 5 + i % 40), "en", "abcd"[min(i % 10, 3)], "x") for i in range(3000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA).repartition(5))
